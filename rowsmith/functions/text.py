@@ -17,15 +17,30 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+_REGEX_META = ".$|()[]{}^?*+\\"
+
+
 def _quote(sep: str) -> str:
-    """A Java-regex literal for ``sep``."""
+    """A Java-regex literal for ``sep``.
+
+    A single plain character, or a backslash-escaped metacharacter, keeps Java's
+    non-regex fast path for splitting; longer separators are quoted.
+    """
+    if len(sep) == 1:
+        return "\\" + sep if sep in _REGEX_META else sep
     return "\\Q" + sep + "\\E"
 
 
+def _strip_trailing(line: Column, sep: str) -> Column:
+    if len(sep) == 1:
+        return F.rtrim(line, F.lit(sep))
+    return F.regexp_replace(line, "(?:" + _quote(sep) + ")+$", "")
+
+
 def split_fields(line: Column | str, sep: str = ",") -> Column:
     """Split ``line`` at every ``sep`` and drop trailing empty fields."""
     line = _col(line)
-    stripped = F.regexp_replace(line, "(?:" + _quote(sep) + ")+$", "")
+    stripped = _strip_trailing(line, sep)
     return F.when((stripped == "") & (line != ""), F.array().cast("array<string>")).otherwise(
         F.split(stripped, _quote(sep), -1)
     )

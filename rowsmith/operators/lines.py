@@ -10,9 +10,14 @@ from rowsmith.operators.joins import broadcast_if_small
 
 
 def split_lines(lines: DataFrame, sep: str = ",", line: str = "line") -> DataFrame:
-    """Add ``fields`` (the line split at every ``sep``, trailing empties dropped) and ``nfields``."""
-    f = split_fields(line, sep)
-    return lines.withColumn("fields", f).withColumn("nfields", F.size("fields"))
+    """Add ``fields`` (the line split at every ``sep``, trailing empties dropped) and ``nfields``.
+
+    The split is produced by a one-element ``explode`` so it is computed once per
+    line: filters on the fields stay above the generator instead of being
+    inlined into the scan with a fresh split for every reference.
+    """
+    split = lines.select("*", F.explode(F.array(split_fields(line, sep))).alias("fields"))
+    return split.withColumn("nfields", F.size("fields"))
 
 
 def strip_file_headers(lines: DataFrame, max_files: int = 1_000_000) -> DataFrame:

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from rowsmith.operators.topk import top_k_per_group
 from rowsmith.operators.words import tokenize
 from rowsmith.plans.sql_fragments import FIELDS
-from rowsmith.sources.tables import read_table
+from rowsmith.sources.tables import read_lines, read_table
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "course_log_lines")
+    return read_lines(spark, tables_dir, "course_log_lines")
 
 
 def course_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:

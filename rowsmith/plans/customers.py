@@ -17,7 +17,7 @@ from rowsmith.functions.text import field
 from rowsmith.operators.lines import split_lines
 from rowsmith.plans.sql_fragments import FIELDS, decimal_of, whole_of
 from rowsmith.sources.sinks import write_parquet
-from rowsmith.sources.tables import read_table
+from rowsmith.sources.tables import read_lines, read_table
 from rowsmith.workspace import fresh_dir
 
 CUSTOMER_COLUMNS = ["custid", "custfname", "custlname", "custage", "custprofession"]
@@ -183,7 +183,7 @@ def route_mixed_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def mixed_layout_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the customer and state tables of the mixed file; return both, tagged by layout."""
-    customers, states = route_mixed_lines(read_table(spark, tables_dir, "cust_state_lines"))
+    customers, states = route_mixed_lines(read_lines(spark, tables_dir, "cust_state_lines"))
     out = fresh_dir(spark, "mixed_layout")
     write_parquet(customers, f"{out}/customers")
     write_parquet(states, f"{out}/states")

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from rowsmith.functions.numbers import float_value
 from rowsmith.functions.sql import register_sql_functions
-from rowsmith.functions.text import field, month_token, split_fields, year_token
+from rowsmith.functions.text import field, month_token, year_token
+from rowsmith.operators.lines import split_lines
 from rowsmith.operators.topk import top_k
 from rowsmith.plans.sql_fragments import DECIMAL_RE, FIELDS, is_decimal
 from rowsmith.sources.sinks import write_json, write_parquet
-from rowsmith.sources.tables import read_table
+from rowsmith.sources.tables import read_lines, read_table
 from rowsmith.workspace import fresh_dir
 
 TEXT_COLUMNS = [
@@ -37,14 +38,15 @@ INCIDENT_COLUMNS = [*TEXT_COLUMNS, "x", "y", "pdid"]
 
 def split_incident_lines(lines: DataFrame) -> DataFrame:
     """Lines with their fields, a parse flag and the typed columns (null when not parsed)."""
-    f = split_fields("line")
+    split = split_lines(lines)
+    f = F.col("fields")
     x = float_value(field(f, 9), allow_nan=True)
     y = float_value(field(f, 10), allow_nan=True)
-    return lines.select(
+    return split.select(
         "file",
         "line_no",
         "line",
-        ((F.size(f) >= 12) & x.isNotNull() & y.isNotNull()).alias("parsed"),
+        ((F.col("nfields") >= 12) & x.isNotNull() & y.isNotNull()).alias("parsed"),
         *[field(f, i).alias(n) for i, n in enumerate(TEXT_COLUMNS)],
         x.alias("x"),
         y.alias("y"),
@@ -63,7 +65,7 @@ def incident_rejects(lines: DataFrame) -> DataFrame:
 
 
 def _incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parse_incidents(read_table(spark, tables_dir, "incident_lines"))
+    return parse_incidents(read_lines(spark, tables_dir, "incident_lines"))
 
 
 def count_by(incidents: DataFrame, key: str, alias: str) -> DataFrame:
@@ -203,7 +205,7 @@ def incident_report_job(
 
 def incident_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The incident report job over the landed incident lines, into a fresh output folder."""
-    lines = read_table(spark, tables_dir, "incident_lines")
+    lines = read_lines(spark, tables_dir, "incident_lines")
     return incident_report_job(spark, lines, fresh_dir(spark, "incident_report"))
 
 

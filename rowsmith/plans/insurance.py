@@ -19,14 +19,14 @@ from rowsmith.operators.layout import merge_to_one, partition_count, spread
 from rowsmith.operators.lines import feed_of, split_lines, strip_file_headers
 from rowsmith.plans.sql_fragments import FIELDS
 from rowsmith.sources.sinks import write_json, write_parquet
-from rowsmith.sources.tables import read_table
+from rowsmith.sources.tables import read_lines, read_table
 from rowsmith.workspace import fresh_dir
 
 RECORD_COLUMNS = ["id1", "id2", "yr", "stcde", "srcnme", "nwnme", "url", "rownum", "market", "dental"]
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "insurance_lines")
+    return read_lines(spark, tables_dir, "insurance_lines")
 
 
 def insurance_header_strip(spark: SparkSession, tables_dir: str) -> DataFrame:

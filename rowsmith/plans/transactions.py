@@ -22,13 +22,13 @@ from rowsmith.operators.lines import split_lines
 from rowsmith.operators.topk import top_k
 from rowsmith.plans.sql_fragments import FIELDS, decimal_of, is_decimal, money
 from rowsmith.sources.sinks import write_parquet
-from rowsmith.sources.tables import read_table
+from rowsmith.sources.tables import read_lines, read_table
 from rowsmith.workspace import fresh_dir
 
 
 def txn_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``txn_lines`` with ``fields`` and ``nfields``."""
-    return split_lines(read_table(spark, tables_dir, "txn_lines"))
+    return split_lines(read_lines(spark, tables_dir, "txn_lines"))
 
 
 def _strip_ws(c):
@@ -116,7 +116,7 @@ def daily_txn_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_txn_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transaction ids on two or more lines, with line count and distinct line texts."""
-    lines = read_table(spark, tables_dir, "txn_lines")
+    lines = read_lines(spark, tables_dir, "txn_lines")
     ids = lines.select(F.substring_index("line", ",", 1).alias("txnid"), "line").where(F.col("txnid") != "")
     return (
         ids.groupBy("txnid")
@@ -155,7 +155,7 @@ def txn_line_rejects_of(lines: DataFrame) -> DataFrame:
 def txn_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate transaction lines, write the rejects to a quarantine table and return it."""
     quarantine = fresh_dir(spark, "txn_rejects")
-    write_parquet(txn_line_rejects_of(read_table(spark, tables_dir, "txn_lines")), quarantine)
+    write_parquet(txn_line_rejects_of(read_lines(spark, tables_dir, "txn_lines")), quarantine)
     return spark.read.parquet(quarantine)
 
 
@@ -203,7 +203,7 @@ def payment_code_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def state_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct (code, name) pairs from the 2-field lines of the mixed customer/state file."""
-    lines = split_lines(read_table(spark, tables_dir, "cust_state_lines")).where(F.col("nfields") == 2)
+    lines = split_lines(read_lines(spark, tables_dir, "cust_state_lines")).where(F.col("nfields") == 2)
     return lines.select(field("fields", 0).alias("state_code"), field("fields", 1).alias("state")).distinct()
 
 

@@ -15,3 +15,18 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name``; Catalyst prunes columns and pushes filters into the scan."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def read_lines(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read a line table for parsing, spread over the cluster if the scan is narrow.
+
+    Parsing text is CPU work done per line. Large inputs arrive in many file
+    splits and are read as they are; an input that yields fewer scan partitions
+    than the cluster's parallelism (one small file, one row group) is spread
+    round-robin first so every core parses.
+    """
+    lines = read_table(spark, tables_dir, name)
+    parallelism = spark.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < parallelism:
+        lines = lines.repartition(parallelism)
+    return lines
