@@ -148,11 +148,16 @@ def _fits(custs: DataFrame):
     return whole_int("custid").isNotNull() & whole_int("custage").isNotNull()
 
 
-def typed_customer_rejects(custs: DataFrame) -> DataFrame:
+def non_fitting_customers(custs: DataFrame) -> DataFrame:
     """Customer rows whose id or age is not a whole number in 32-bit range."""
     return custs.where(~_fits(custs))
 
 
+def typed_customer_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer rows set aside by the typed load, as stored."""
+    return non_fitting_customers(_custs(spark, tables_dir))
+
+
 def typed_customer_load_of(custs: DataFrame, profession: str = "Teacher", min_age: int = 40) -> DataFrame:
     """Typed customers (int id and age) of ``profession`` older than ``min_age``."""
     typed = conform(custs.where(_fits(custs)))
@@ -236,3 +241,6 @@ CUSTS_FIRST_10_SQL = (
     "SELECT * FROM custs ORDER BY custid, custfname NULLS FIRST, custlname NULLS FIRST, custage NULLS FIRST, "
     "custprofession NULLS FIRST LIMIT 10"
 )
+TYPED_CUSTOMER_REJECTS_SQL = (
+    f"SELECT * FROM custs WHERE {whole_of('custid')} IS NULL OR {whole_of('custage')} IS NULL"
+)

@@ -59,11 +59,16 @@ def parse_incidents(lines: DataFrame) -> DataFrame:
     return split_incident_lines(lines).where("parsed").select("file", "line_no", *INCIDENT_COLUMNS)
 
 
-def incident_rejects(lines: DataFrame) -> DataFrame:
+def reject_incident_lines(lines: DataFrame) -> DataFrame:
     """Lines that do not parse, with file and line number."""
     return split_incident_lines(lines).where(~F.col("parsed")).select("file", "line_no", "line")
 
 
+def incident_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incident lines set aside by the parse: headers, short lines, shifted or non-numeric x, y."""
+    return reject_incident_lines(read_lines(spark, tables_dir, "incident_lines"))
+
+
 def _incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_incidents(read_lines(spark, tables_dir, "incident_lines"))
 
@@ -145,7 +150,7 @@ def incidents_of_category(spark: SparkSession, tables_dir: str, category: str =
 
 
 def incidents_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw incident lines as 12 named, typed columns (rejects: ``incident_rejects``)."""
+    """Raw incident lines as 12 named, typed columns (the rest: ``incident_rejects``)."""
     return _incidents(spark, tables_dir)
 
 
@@ -261,3 +266,7 @@ INCIDENT_REPORT_SQL = (
     _WITH + f"SELECT {_MONTH} AS month, count(incidentnum) AS incidentnumcnt FROM inc "
     f"WHERE {_YEAR} = '14' GROUP BY 1 ORDER BY 2 DESC, 1"
 )
+INCIDENT_REJECTS_SQL = (
+    f"SELECT file, line_no, line FROM (SELECT file, line_no, line, {FIELDS} AS f FROM incident_lines) "
+    f"WHERE NOT (len(f) >= 12 AND {_NUM.format(x='f[10]')} AND {_NUM.format(x='f[11]')})"
+)

@@ -154,6 +154,14 @@ def insurance_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insurance_etl_job(_lines(spark, tables_dir), fresh_dir(spark, "insurance_etl")).rows
 
 
+def insurance_dedup_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaning job's reported line counts before and after deduplication."""
+    result = insurance_etl_job(_lines(spark, tables_dir), fresh_dir(spark, "insurance_etl"))
+    return spark.createDataFrame(
+        [(result.lines_before_dedup, result.lines_after_dedup)], "lines_before_dedup bigint, lines_after_dedup bigint"
+    )
+
+
 # ---- DuckDB reference SQL ----
 
 _STRIPPED = (
@@ -194,3 +202,7 @@ INSURANCE_ETL_SQL = (
     f"SELECT f[1] AS id1, f[2] AS id2, upper(f[4]) || '-' || upper(f[6]) AS t, {_MASK} AS url FROM "
     f"(SELECT {FIELDS} AS f FROM ({INSURANCE_DISTINCT_LINES_SQL})) WHERE len(f) = 10"
 )
+INSURANCE_DEDUP_COUNTS_SQL = (
+    f"SELECT (SELECT count(*) FROM ({INSURANCE_FEEDS_UNION_SQL})) AS lines_before_dedup, "
+    f"(SELECT count(*) FROM ({INSURANCE_DISTINCT_LINES_SQL})) AS lines_after_dedup"
+)

@@ -23,6 +23,7 @@ CASES = [
     (incidents.incidents_by_weekday_hour, incidents.INCIDENTS_BY_WEEKDAY_HOUR_SQL),
     (incidents.incident_category_year_counts, incidents.INCIDENT_CATEGORY_YEAR_COUNTS_SQL),
     (incidents.incident_report, incidents.INCIDENT_REPORT_SQL),
+    (incidents.incident_rejects, incidents.INCIDENT_REJECTS_SQL),
     (transactions.state_txn_counts, transactions.STATE_TXN_COUNTS_SQL),
     (transactions.state_counts_by_name_desc, transactions.STATE_COUNTS_BY_NAME_DESC_SQL),
     (transactions.state_amount_totals, transactions.STATE_AMOUNT_TOTALS_SQL),
@@ -52,6 +53,7 @@ CASES = [
     (customers.custs_drop_nulls, customers.CUSTS_DROP_NULLS_SQL),
     (customers.custs_first_10, customers.CUSTS_FIRST_10_SQL),
     (customers.typed_customer_load, customers.TYPED_CUSTOMER_LOAD_SQL),
+    (customers.typed_customer_rejects, customers.TYPED_CUSTOMER_REJECTS_SQL),
     (customers.mixed_layout_split, customers.MIXED_LAYOUT_SPLIT_SQL),
     (sales.sales_row_count, sales.SALES_ROW_COUNT_SQL),
     (sales.sales_products_in_list, sales.SALES_PRODUCTS_IN_LIST_SQL),
@@ -74,6 +76,7 @@ CASES = [
     (insurance.insurance_export_five_parts, insurance.INSURANCE_EXPORT_FIVE_PARTS_SQL),
     (insurance.insurance_single_part, insurance.INSURANCE_SINGLE_PART_SQL),
     (insurance.insurance_etl, insurance.INSURANCE_ETL_SQL),
+    (insurance.insurance_dedup_counts, insurance.INSURANCE_DEDUP_COUNTS_SQL),
     (cells.cells_latest_version, cells.CELLS_LATEST_VERSION_SQL),
     (cells.txn_cells_pivot, cells.TXN_CELLS_PIVOT_SQL),
     (cells.txn_json_messages, cells.TXN_JSON_MESSAGES_SQL),
@@ -150,7 +153,7 @@ def test_conform_reorders_and_rejects_missing_columns(spark, data_root):
 
 def test_typed_load_rejects(spark, data_root):
     custs = spark.read.parquet(f"{data_root}/odd/custs.parquet")
-    fits = custs.count() - customers.typed_customer_rejects(custs).count()
+    fits = custs.count() - customers.non_fitting_customers(custs).count()
     assert 0 < fits < custs.count()
 
 
