@@ -44,6 +44,7 @@ def skew_join(
     salt_by: list[str] | None = None,
     buckets: int = 32,
     min_share: float = 0.01,
+    hot: list | None = None,
 ) -> DataFrame:
     """Equi-join ``big`` and ``small`` on ``key``, spreading hot keys of ``big``.
 
@@ -54,8 +55,13 @@ def skew_join(
     left (all of ``big``), right (all of ``small``). A right join is the salted
     inner join plus the ``small`` rows whose key never occurs in ``big``, found
     with an anti join against ``big``'s pre-aggregated distinct keys.
+
+    Finding the hot keys costs one counting pass over ``big``'s key column;
+    callers that already know them (from an earlier run's statistics) pass
+    ``hot`` to skip it.
     """
-    hot = hot_keys(big, key, min_share)
+    if hot is None:
+        hot = hot_keys(big, key, min_share)
     if not hot:
         return big.join(small, key, how)
     salt_cols = [F.col(c) for c in (salt_by or [c for c in big.columns if c != key])]

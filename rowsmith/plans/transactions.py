@@ -215,8 +215,12 @@ def txn_state_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return states.join(codes, "state").select("file", "line_no", "state", "state_code")
 
 
-def approx_distinct_customers_by_state(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Per state: exact line count and a HyperLogLog++ estimate of distinct customers."""
+def approx_distinct_customers_by_state(spark: SparkSession, tables_dir: str, rsd: float = 0.015) -> DataFrame:
+    """Per state: exact line count and a HyperLogLog++ estimate of distinct customers.
+
+    ``rsd`` 0.015 gives 8192 registers (about 1.2% standard error), so a 5% bound
+    holds with a wide margin while each group's sketch stays a few kilobytes.
+    """
     lines = txn_fields(spark, tables_dir).where(F.col("nfields") >= 8)
     return lines.groupBy(field("fields", 7).alias("state")).agg(
         F.count(F.lit(1)).alias("n_lines"),
