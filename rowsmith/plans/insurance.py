@@ -8,6 +8,7 @@ line), and derives a state-network tag and a masked URL.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -22,6 +23,8 @@ from rowsmith.sources.sinks import write_json, write_parquet
 from rowsmith.sources.tables import read_lines, read_table
 from rowsmith.workspace import fresh_dir
 
+log = logging.getLogger(__name__)
+
 RECORD_COLUMNS = ["id1", "id2", "yr", "stcde", "srcnme", "nwnme", "url", "rownum", "market", "dental"]
 
 
@@ -109,14 +112,20 @@ def insurance_line_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
 def insurance_export_five_parts(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """The distinct lines spread over exactly ``n`` partitions."""
     laid_out = spread(distinct_lines(spark, tables_dir), n)
-    assert partition_count(laid_out) == n
+    parts = partition_count(laid_out)
+    log.info("distinct insurance lines laid out in %d partitions", parts)
+    if parts != n:
+        raise RuntimeError(f"expected {n} partitions, got {parts}")
     return laid_out
 
 
 def insurance_single_part(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The distinct lines merged into one partition without a further shuffle."""
     merged = merge_to_one(distinct_lines(spark, tables_dir))
-    assert partition_count(merged) == 1
+    parts = partition_count(merged)
+    log.info("distinct insurance lines merged into %d partition(s)", parts)
+    if parts != 1:
+        raise RuntimeError(f"expected one partition, got {parts}")
     return merged
 
 
@@ -138,15 +147,17 @@ def insurance_etl_job(lines: DataFrame, out_dir: str, mode: str = "errorifexists
     """
     spark = lines.sparkSession
     merged = feeds_union(strip_file_headers(lines)).select("line")
-    before, after = F.count(F.lit(1)).alias("lines"), F.count(F.lit(1)).alias("lines")
     obs_before, obs_after = Observation("merged"), Observation("distinct")
-    deduped = merged.observe(obs_before, before).distinct().observe(obs_after, after)
+    lines_seen = F.count(F.lit(1)).alias("lines")
+    deduped = merged.observe(obs_before, lines_seen).distinct().observe(obs_after, lines_seen)
     recs = ten_field_records(deduped, keep=())
     final = recs.select("id1", "id2", state_network_tag("stcde", "nwnme").alias("t"), mask_url("url").alias("url"))
     parquet_path = write_parquet(final, f"{out_dir}/parquet", mode)
     rows = spark.read.parquet(parquet_path)
     json_path = write_json(rows, f"{out_dir}/json", mode)
-    return EtlResult(rows, int(obs_before.get["lines"]), int(obs_after.get["lines"]), json_path, parquet_path)
+    before, after = int(obs_before.get["lines"]), int(obs_after.get["lines"])
+    log.info("insurance lines: %d merged, %d after deduplication", before, after)
+    return EtlResult(rows, before, after, json_path, parquet_path)
 
 
 def insurance_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
