@@ -5,18 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowsmith.functions.text import split_fields
+from rowsmith.functions.text import split_all_fields, split_fields
 from rowsmith.operators.joins import broadcast_if_small
 
 
-def split_lines(lines: DataFrame, sep: str = ",", line: str = "line") -> DataFrame:
-    """Add ``fields`` (the line split at every ``sep``, trailing empties dropped) and ``nfields``.
+def split_lines(lines: DataFrame, sep: str = ",", line: str = "line", keep_trailing: bool = False) -> DataFrame:
+    """Add ``fields`` (the line split at every ``sep``) and ``nfields``.
+
+    Trailing empty fields are dropped unless ``keep_trailing``.
 
     The split is produced by a one-element ``explode`` so it is computed once per
     line: filters on the fields stay above the generator instead of being
     inlined into the scan with a fresh split for every reference.
     """
-    split = lines.select("*", F.explode(F.array(split_fields(line, sep))).alias("fields"))
+    fields = split_all_fields(line, sep) if keep_trailing else split_fields(line, sep)
+    split = lines.select("*", F.explode(F.array(fields)).alias("fields"))
     return split.withColumn("nfields", F.size("fields"))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rowsmith.functions.dates import is_us_date, txn_date
 from rowsmith.functions.numbers import decimal_value, is_decimal_text, round_money
-from rowsmith.functions.text import field, split_all_fields
+from rowsmith.functions.text import field
 from rowsmith.operators.joins import broadcast_if_small, skew_join
 from rowsmith.operators.lines import split_lines
 from rowsmith.operators.topk import top_k
@@ -96,14 +96,20 @@ def top_customers_by_spend(spark: SparkSession, tables_dir: str, k: int = 10) ->
 
 
 def hot_customer_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Monthly lines and spend of the customer on the most lines (ties: smallest id)."""
+    """Monthly lines and spend of the customer on the most lines (ties: smallest id).
+
+    The lines are reduced once to (customer, month) totals; the hot customer is
+    picked from those totals and the same reduced rows are joined back, so the
+    raw lines are read and shuffled once (the planner reuses the exchange).
+    """
     lines = _spend_lines(spark, tables_dir)
-    hottest = top_k(lines.groupBy("custid").agg(F.count(F.lit(1)).alias("_n")), "_n", 1, ["custid"])
-    # One row by construction, so broadcasting it is bounded.
-    mine = lines.join(F.broadcast(hottest.select("custid")), "custid")
-    return mine.groupBy("custid", F.trunc(txn_date("txndate"), "month").alias("month")).agg(
-        F.count(F.lit(1)).alias("n"), round_money(F.sum("amount")).alias("total")
+    monthly = lines.groupBy("custid", F.trunc(txn_date("txndate"), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("exact")
     )
+    hottest = top_k(monthly.groupBy("custid").agg(F.sum("n").alias("_n")), "_n", 1, ["custid"])
+    # One row by construction, so broadcasting it is bounded.
+    mine = monthly.join(F.broadcast(hottest.select("custid")), "custid")
+    return mine.select("custid", "month", "n", round_money("exact").alias("total"))
 
 
 def daily_txn_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,31 +131,25 @@ def duplicate_txn_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-REJECT_RULES = (
-    ("field_count", "nfields != 9"),
-    ("bad_txnid", "f0 is not one or more ASCII digits"),
-    ("bad_date", "f1 is not a real MM-DD-YYYY date"),
-    ("bad_amount", "f3 is not a plain decimal number"),
-    ("bad_custid", "f2 is not one or more ASCII digits"),
-    ("empty_state", "f7 is empty after trimming spaces"),
-)
-
-
 def txn_line_rejects_of(lines: DataFrame) -> DataFrame:
     """Lines failing validation, with the first failed rule as ``reason``.
 
-    Fields here keep trailing empty fields, so a line must have exactly 9.
+    Rules in order: ``field_count`` (not exactly 9 fields, trailing empty fields
+    counted), ``bad_txnid`` / ``bad_custid`` (field 0 / 2 not ASCII digits),
+    ``bad_date`` (field 1 not a real MM-DD-YYYY date), ``bad_amount`` (field 3
+    not a plain decimal such as 040.33), ``empty_state`` (field 7 blank).
     """
-    f = split_all_fields("line")
+    split = split_lines(lines, keep_trailing=True)
+    f = F.col("fields")
     reason = (
-        F.when(F.size(f) != 9, "field_count")
+        F.when(F.col("nfields") != 9, "field_count")
         .when(~field(f, 0).rlike("^[0-9]+$"), "bad_txnid")
         .when(~is_us_date(field(f, 1)), "bad_date")
         .when(~field(f, 3).rlike(r"^[0-9]+(\.[0-9]+)?$"), "bad_amount")
         .when(~field(f, 2).rlike("^[0-9]+$"), "bad_custid")
         .when(F.trim(field(f, 7)) == "", "empty_state")
     )
-    return lines.select("file", "line_no", "line", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return split.select("file", "line_no", "line", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def txn_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
