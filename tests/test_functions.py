@@ -127,3 +127,13 @@ def test_revenue_class_expression_and_udf_agree(spark):
     native = col_values(df, revenue_class("v"))
     assert native == ["Below Average", "Above Average", None, "Below Average"]
     assert col_values(df, revenue_class_udf("v")) == native
+
+
+def test_scale_settings():
+    from rowsmith.settings import MiB, scale_settings
+
+    hundred_tb = scale_settings(100 * 1024**4, total_cores=8000)
+    assert hundred_tb["spark.sql.shuffle.partitions"] == "100000"
+    assert hundred_tb["spark.sql.files.maxPartitionBytes"] == str(256 * MiB)
+    small = scale_settings(10 * MiB, total_cores=8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
