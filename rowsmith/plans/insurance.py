@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rowsmith.functions.text import field, mask_url, state_network_tag
 from rowsmith.operators.counters import observed_counts
 from rowsmith.operators.layout import merge_to_one, partition_count, spread
-from rowsmith.operators.lines import feed_of, split_lines, strip_file_headers
+from rowsmith.operators.lines import split_lines, strip_file_headers
 from rowsmith.plans.sql_fragments import FIELDS
 from rowsmith.sources.sinks import write_json, write_parquet
 from rowsmith.sources.tables import read_lines, read_table
@@ -38,9 +38,8 @@ def insurance_header_strip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feeds_union(stripped: DataFrame) -> DataFrame:
-    """Feed A lines followed by feed B lines, duplicates kept."""
-    feed = feed_of("file")
-    return stripped.where(feed == "A").unionByName(stripped.where(feed == "B"))
+    """Feed A lines (files named ``*_a_*``) and feed B lines (``*_b_*``), duplicates kept."""
+    return stripped.where(F.col("file").contains("_a_")).unionByName(stripped.where(F.col("file").contains("_b_")))
 
 
 def insurance_feeds_union(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -141,21 +140,28 @@ class EtlResult:
 def insurance_etl_job(lines: DataFrame, out_dir: str, mode: str = "errorifexists") -> EtlResult:
     """Clean, merge, deduplicate, validate, tag and mask the feeds; export twice.
 
-    Line counts before and after deduplication are observed during the JSON
-    export; the Parquet export is written from the same plan and the returned
-    rows are read back from it, so both exports and the result agree.
+    Deduplication groups the merged lines by text and keeps each group's copy
+    count, so the line counts before (sum of copies) and after (groups) are
+    observed in the same final stage that writes the Parquet export; a retried
+    task there is counted once. The JSON export and the returned rows are read
+    back from the Parquet export, so both exports and the result agree.
     """
     spark = lines.sparkSession
     merged = feeds_union(strip_file_headers(lines)).select("line")
-    obs_before, obs_after = Observation("merged"), Observation("distinct")
-    lines_seen = F.count(F.lit(1)).alias("lines")
-    deduped = merged.observe(obs_before, lines_seen).distinct().observe(obs_after, lines_seen)
+    counts = Observation("insurance_dedup")
+    deduped = (
+        merged.groupBy("line")
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .observe(counts, F.sum("_copies").alias("before"), F.count(F.lit(1)).alias("after"))
+        .select("line")
+    )
     recs = ten_field_records(deduped, keep=())
     final = recs.select("id1", "id2", state_network_tag("stcde", "nwnme").alias("t"), mask_url("url").alias("url"))
     parquet_path = write_parquet(final, f"{out_dir}/parquet", mode)
     rows = spark.read.parquet(parquet_path)
     json_path = write_json(rows, f"{out_dir}/json", mode)
-    before, after = int(obs_before.get["lines"]), int(obs_after.get["lines"])
+    seen = counts.get
+    before, after = int(seen["before"] or 0), int(seen["after"] or 0)
     log.info("insurance lines: %d merged, %d after deduplication", before, after)
     return EtlResult(rows, before, after, json_path, parquet_path)
 
@@ -183,7 +189,7 @@ _STRIPPED = (
 INSURANCE_HEADER_STRIP_SQL = _STRIPPED
 INSURANCE_FEEDS_UNION_SQL = (
     f"SELECT * FROM ({_STRIPPED}) WHERE contains(file, '_a_') UNION ALL "
-    f"SELECT * FROM ({_STRIPPED}) WHERE contains(file, '_b_') AND NOT contains(file, '_a_')"
+    f"SELECT * FROM ({_STRIPPED}) WHERE contains(file, '_b_')"
 )
 INSURANCE_DISTINCT_LINES_SQL = f"SELECT DISTINCT line FROM ({INSURANCE_FEEDS_UNION_SQL})"
 INSURANCE_EXPORT_FIVE_PARTS_SQL = INSURANCE_DISTINCT_LINES_SQL
