@@ -34,6 +34,8 @@ TEXT_COLUMNS = [
     "address",
 ]
 INCIDENT_COLUMNS = [*TEXT_COLUMNS, "x", "y", "pdid"]
+# Session view the SQL forms of the incident queries read.
+INCIDENTS_VIEW = "rowsmith_incidents"
 
 
 def split_incident_lines(lines: DataFrame) -> DataFrame:
@@ -90,9 +92,9 @@ def topk_districts(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFram
 
 def topk_districts_sql(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """The same top-k stated in SQL over a session view."""
-    _incidents(spark, tables_dir).createOrReplaceTempView("incidents")
+    _incidents(spark, tables_dir).createOrReplaceTempView(INCIDENTS_VIEW)
     return spark.sql(
-        "SELECT pddistrict, count(incidentnum) AS incidentnumcnt FROM incidents "
+        f"SELECT pddistrict, count(incidentnum) AS incidentnumcnt FROM {INCIDENTS_VIEW} "
         "GROUP BY pddistrict ORDER BY incidentnumcnt DESC, pddistrict LIMIT :k",
         args={"k": k},
     )
@@ -113,9 +115,9 @@ def topk_categories(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFra
 def incidents_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incident count per year token of the date text, largest first, via SQL functions."""
     register_sql_functions(spark)
-    _incidents(spark, tables_dir).createOrReplaceTempView("incidents")
+    _incidents(spark, tables_dir).createOrReplaceTempView(INCIDENTS_VIEW)
     return spark.sql(
-        "SELECT getyear(Date) AS year, count(incidentnum) AS countbyyear FROM incidents "
+        f"SELECT getyear(Date) AS year, count(incidentnum) AS countbyyear FROM {INCIDENTS_VIEW} "
         "GROUP BY getyear(Date) ORDER BY countbyyear DESC, year"
     )
 
