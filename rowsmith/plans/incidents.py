@@ -180,6 +180,16 @@ def incident_category_year_counts(spark: SparkSession, tables_dir: str) -> DataF
     return inc.groupBy("category", year_token("Date").alias("year")).agg(F.count(F.lit(1)).alias("n"))
 
 
+def incidents_by_year_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incident counts per (year token, month token) over all years, newest text first."""
+    inc = _incidents(spark, tables_dir)
+    return (
+        inc.groupBy(year_token("Date").alias("year"), month_token("Date").alias("month"))
+        .agg(F.count("incidentnum").alias("incidentnumcnt"))
+        .orderBy(F.desc("year"), "month")
+    )
+
+
 def incident_report_job(
     spark: SparkSession, lines: DataFrame, out_dir: str, year: str = "14", mode: str = "errorifexists"
 ) -> DataFrame:
@@ -272,3 +282,7 @@ INCIDENT_REJECTS_SQL = (
     f"SELECT file, line_no, line FROM (SELECT file, line_no, line, {FIELDS} AS f FROM incident_lines) "
     f"WHERE NOT (len(f) >= 12 AND {_NUM.format(x='f[10]')} AND {_NUM.format(x='f[11]')})"
 )
+INCIDENTS_BY_YEAR_MONTH_SQL = (
+    _WITH + f"SELECT {_YEAR} AS year, {_MONTH} AS month, count(incidentnum) AS incidentnumcnt FROM inc "
+    "GROUP BY 1, 2 ORDER BY 1 DESC, 2"
+)

@@ -88,6 +88,16 @@ def insurance_networks_per_issuer(spark: SparkSession, tables_dir: str) -> DataF
     )
 
 
+def insurance_records_per_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per upper-cased state code: cleaned records (distinct 10-field lines), issuers and networks."""
+    recs = ten_field_records(distinct_lines(spark, tables_dir), keep=())
+    return recs.groupBy(F.upper("stcde").alias("state")).agg(
+        F.count(F.lit(1)).alias("n_records"),
+        F.count_distinct("id1").alias("n_issuers"),
+        F.count_distinct(F.upper("nwnme")).alias("n_networks"),
+    )
+
+
 def insurance_line_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total, valid and bad line counts, gathered while the valid records are written."""
     split = split_lines(_lines(spark, tables_dir))
@@ -223,3 +233,8 @@ INSURANCE_DEDUP_COUNTS_SQL = (
     f"SELECT (SELECT count(*) FROM ({INSURANCE_FEEDS_UNION_SQL})) AS lines_before_dedup, "
     f"(SELECT count(*) FROM ({INSURANCE_DISTINCT_LINES_SQL})) AS lines_after_dedup"
 )
+INSURANCE_RECORDS_PER_STATE_SQL = (
+    "SELECT upper(f[4]) AS state, count(*) AS n_records, count(DISTINCT f[1]) AS n_issuers, "
+    f"count(DISTINCT upper(f[6])) AS n_networks FROM (SELECT {FIELDS} AS f FROM ({INSURANCE_DISTINCT_LINES_SQL})) "
+    "WHERE len(f) = 10 GROUP BY 1"
+)

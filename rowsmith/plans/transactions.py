@@ -79,6 +79,15 @@ def _spend_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def spend_by_state_payment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per state and payment type of 9-field lines (as written): lines, valid amounts, total."""
+    lines = txn_fields(spark, tables_dir).where(F.col("nfields") == 9)
+    amount = decimal_value(field("fields", 3))
+    return lines.groupBy(field("fields", 7).alias("state"), field("fields", 8).alias("spendby")).agg(
+        F.count(F.lit(1)).alias("n"), F.count(amount).alias("n_amount"), round_money(F.sum(amount)).alias("total")
+    )
+
+
 def top_customers_by_spend(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` customers with the largest total amount, ranked 1..k."""
     per_customer = (
@@ -378,3 +387,7 @@ CUSTOMER_SPEND_BY_PROFESSION_SQL = (
     f"{money('sum(' + decimal_of('f[4]') + ')')} AS total FROM t JOIN (SELECT DISTINCT * FROM custs) c ON f[3] = c.custid "
     "WHERE len(f) >= 4 GROUP BY 1"
 )
+SPEND_BY_STATE_PAYMENT_SQL = (
+    _T + f"SELECT f[8] AS state, f[9] AS spendby, count(*) AS n, count({decimal_of('f[4]')}) AS n_amount, "
+    f"{money('sum(' + decimal_of('f[4]') + ')')} AS total FROM t WHERE len(f) = 9 GROUP BY 1, 2"
+)

@@ -24,6 +24,7 @@ CASES = [
     (incidents.incident_category_year_counts, incidents.INCIDENT_CATEGORY_YEAR_COUNTS_SQL),
     (incidents.incident_report, incidents.INCIDENT_REPORT_SQL),
     (incidents.incident_rejects, incidents.INCIDENT_REJECTS_SQL),
+    (incidents.incidents_by_year_month, incidents.INCIDENTS_BY_YEAR_MONTH_SQL),
     (transactions.state_txn_counts, transactions.STATE_TXN_COUNTS_SQL),
     (transactions.state_counts_by_name_desc, transactions.STATE_COUNTS_BY_NAME_DESC_SQL),
     (transactions.state_amount_totals, transactions.STATE_AMOUNT_TOTALS_SQL),
@@ -41,6 +42,7 @@ CASES = [
     (transactions.txn_customer_left, transactions.TXN_CUSTOMER_LEFT_SQL),
     (transactions.txn_customer_right, transactions.TXN_CUSTOMER_RIGHT_SQL),
     (transactions.customer_spend_by_profession, transactions.CUSTOMER_SPEND_BY_PROFESSION_SQL),
+    (transactions.spend_by_state_payment, transactions.SPEND_BY_STATE_PAYMENT_SQL),
     (customers.teachers_over_40, customers.TEACHERS_OVER_40_SQL),
     (customers.teachers_over_40_sorted, customers.TEACHERS_OVER_40_SORTED_SQL),
     (customers.custs_age_not_10, customers.CUSTS_AGE_NOT_10_SQL),
@@ -77,6 +79,7 @@ CASES = [
     (insurance.insurance_single_part, insurance.INSURANCE_SINGLE_PART_SQL),
     (insurance.insurance_etl, insurance.INSURANCE_ETL_SQL),
     (insurance.insurance_dedup_counts, insurance.INSURANCE_DEDUP_COUNTS_SQL),
+    (insurance.insurance_records_per_state, insurance.INSURANCE_RECORDS_PER_STATE_SQL),
     (cells.cells_latest_version, cells.CELLS_LATEST_VERSION_SQL),
     (cells.txn_cells_pivot, cells.TXN_CELLS_PIVOT_SQL),
     (cells.txn_json_messages, cells.TXN_JSON_MESSAGES_SQL),
