@@ -138,7 +138,7 @@ def enriched_txn_by_payment(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- DuckDB reference SQL ----
 
 CELLS_LATEST_VERSION_SQL = (
-    "SELECT rowkey, family, qualifier, value, version FROM (SELECT *, row_number() OVER "
+    "SELECT rowkey, family, qualifier, value, timezone('UTC', version) AS version FROM (SELECT *, row_number() OVER "
     "(PARTITION BY rowkey, family, qualifier ORDER BY version DESC) AS r FROM txn_cells) WHERE r = 1"
 )
 _PICKS = ", ".join(f"max(CASE WHEN qualifier = '{q}' THEN decode(value) END) AS {q}" for q in TXN_QUALIFIERS)
