@@ -135,7 +135,7 @@ def enriched_txn_by_payment(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# ---- DuckDB reference SQL ----
+# ---- DuckDB expected-result SQL ----
 
 CELLS_LATEST_VERSION_SQL = (
     "SELECT rowkey, family, qualifier, value, timezone('UTC', version) AS version FROM (SELECT *, row_number() OVER "

@@ -48,7 +48,7 @@ def words_containing(lines: DataFrame, needle: str = "Hadoop", line: str = "line
     return words.select("file", "line_no", F.col("pos").alias("word_pos"), "word").persist(StorageLevel.MEMORY_AND_DISK)
 
 
-# ---- DuckDB reference SQL ----
+# ---- DuckDB expected-result SQL ----
 
 _TOK = (
     "SELECT file, line_no, dir, CAST(generate_subscripts(f, 1) - 1 AS INTEGER) AS pos, unnest(f) AS word "

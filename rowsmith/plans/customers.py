@@ -197,7 +197,7 @@ def mixed_layout_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tagged_c.unionByName(tagged_s, allowMissingColumns=True).select(*MIXED_COLUMNS)
 
 
-# ---- DuckDB reference SQL ----
+# ---- DuckDB expected-result SQL ----
 
 _AGE = decimal_of("custage")
 TEACHERS_OVER_40_SQL = f"SELECT * FROM custs WHERE custprofession = 'Teacher' AND {_AGE} > 40"

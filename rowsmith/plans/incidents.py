@@ -226,7 +226,7 @@ def incident_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incident_report_job(spark, lines, fresh_dir(spark, "incident_report"))
 
 
-# ---- DuckDB reference SQL, over the landed tables registered as views ----
+# ---- DuckDB expected-result SQL, over the landed tables registered as views ----
 
 _NUM = f"({is_decimal('{x}')} OR trim({{x}}) = 'NaN')"
 PARSED_INCIDENTS_SQL = f"""

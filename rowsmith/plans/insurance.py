@@ -189,7 +189,7 @@ def insurance_dedup_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# ---- DuckDB reference SQL ----
+# ---- DuckDB expected-result SQL ----
 
 _STRIPPED = (
     "SELECT l.file, l.line_no, l.line FROM insurance_lines l LEFT JOIN "

@@ -1,6 +1,6 @@
-"""Shared pieces of the DuckDB reference SQL that the tests run against the queries.
+"""Shared pieces of the DuckDB expected-result SQL that the tests run against the queries.
 
-Each query module composes its reference SQL from these at import time, so the
+Each query module composes its expected-result SQL from these at import time, so the
 splitting and number rules read the same in every statement.
 """
 

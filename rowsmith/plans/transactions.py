@@ -309,7 +309,7 @@ def customer_spend_by_profession(spark: SparkSession, tables_dir: str) -> DataFr
     )
 
 
-# ---- DuckDB reference SQL ----
+# ---- DuckDB expected-result SQL ----
 
 _T = f"WITH t AS (SELECT file, line_no, line, {FIELDS} AS f FROM txn_lines)\n"
 STATE_TXN_COUNTS_SQL = _T + "SELECT f[8] AS state, count(*) AS n FROM t WHERE len(f) >= 8 GROUP BY 1"

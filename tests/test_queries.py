@@ -1,4 +1,4 @@
-"""Each query against its reference SQL (DuckDB) on the sf0.01 tables and the odd tables.
+"""Each query against its expected-result SQL (DuckDB) on the sf0.01 tables and the odd tables.
 
 The odd tables hold nulls, repeated rows and repeated keys in every table.
 """
