@@ -16,7 +16,7 @@ def split_lines(lines: DataFrame, sep: str = ",", line: str = "line", keep_trail
 
     The split is produced by a one-element ``explode`` so it is computed once per
     line: filters on the fields stay above the generator instead of being
-    inlined into the scan with a fresh split for every reference.
+    inlined into the scan with a fresh split for every use of a field.
     """
     fields = split_all_fields(line, sep) if keep_trailing else split_fields(line, sep)
     split = lines.select("*", F.explode(F.array(fields)).alias("fields"))

@@ -93,7 +93,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[f.__name__ for f, _ in CASES])
-def test_query_matches_reference_sql(spark, data_root, scale, query, sql):
+def test_query_matches_expected_sql(spark, data_root, scale, query, sql):
     tables = f"{data_root}/{scale}"
     got = query(spark, tables).collect()
     want = duck(tables).sql(sql).fetchall()
