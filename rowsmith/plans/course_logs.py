@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rowsmith.operators.topk import top_k_per_group
 from rowsmith.operators.words import tokenize
 from rowsmith.plans.sql_fragments import FIELDS
-from rowsmith.sources.tables import read_lines, read_table
+from rowsmith.sources.tables import read_lines
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from rowsmith.operators.lines import split_lines
 from rowsmith.operators.topk import top_k
 from rowsmith.plans.sql_fragments import DECIMAL_RE, FIELDS, is_decimal
 from rowsmith.sources.sinks import write_json, write_parquet
-from rowsmith.sources.tables import read_lines, read_table
+from rowsmith.sources.tables import read_lines
 from rowsmith.workspace import fresh_dir
 
 TEXT_COLUMNS = [

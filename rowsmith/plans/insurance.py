@@ -20,7 +20,7 @@ from rowsmith.operators.layout import merge_to_one, partition_count, spread
 from rowsmith.operators.lines import split_lines, strip_file_headers
 from rowsmith.plans.sql_fragments import FIELDS
 from rowsmith.sources.sinks import write_json, write_parquet
-from rowsmith.sources.tables import read_lines, read_table
+from rowsmith.sources.tables import read_lines
 from rowsmith.workspace import fresh_dir
 
 log = logging.getLogger(__name__)
