@@ -59,3 +59,16 @@ def float_value(c: Column | str, allow_nan: bool = False) -> Column:
 def round_money(c: Column | str) -> Column:
     """Round an exact decimal half up to cents, as DECIMAL(20,2)."""
     return F.round(_col(c), 2).cast(MONEY)
+
+
+def float_text(c: Column | str) -> Column:
+    """A 32-bit float as its shortest round-trip decimal text, with at least one fraction digit.
+
+    Spark prints floats the JVM way: positional ('40.33', '100.0') between 1e-3
+    and 1e7, scientific ('1.2345678E7') outside. Scientific text is rewritten
+    positionally through an exact decimal cast of the same digits.
+    """
+    text = _col(c).cast("string")
+    digits = F.regexp_replace(text.try_cast("decimal(38,12)").cast("string"), "0+$", "")
+    positional = F.regexp_replace(digits, r"\.$", ".0")
+    return F.when(text.contains("E"), positional).otherwise(text)

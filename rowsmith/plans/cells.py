@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsmith.functions.numbers import float_value
+from rowsmith.functions.numbers import float_text, float_value
 from rowsmith.operators.joins import skew_join
 from rowsmith.plans.sql_fragments import DECIMAL_RE, is_decimal
 from rowsmith.sources.tables import read_table
@@ -79,7 +79,7 @@ def txn_message(records: DataFrame) -> Column:
         F.when(txnid.rlike("^[0-9]+$"), txnid.try_cast("decimal(38,0)")).alias("txnid"),
         F.col("txndate"),
         F.col("custid"),
-        F.col("amount").cast("string").alias("price"),
+        float_text("amount").alias("price"),
         F.col("prodname").alias("product"),
         F.col("category"),
         F.col("city"),

@@ -122,6 +122,13 @@ def test_json_message(spark):
     assert out[2]["price"] == "473274.16"
 
 
+def test_float_text_is_positional(spark):
+    from rowsmith.functions.numbers import float_text
+
+    df = one_col(spark, [40.33, 100.0, 12345678.0, 0.0001, 0.0, 1e10, None], "float")
+    assert col_values(df, float_text("v")) == ["40.33", "100.0", "12345678.0", "0.0001", "0.0", "10000000000.0", None]
+
+
 def test_revenue_class_expression_and_udf_agree(spark):
     df = one_col(spark, [49999.99, 50000.0, None, -10.0], "double")
     native = col_values(df, revenue_class("v"))
