@@ -2,7 +2,7 @@
 
 from rowsmith.operators.topk import top_k, top_k_per_group
 from rowsmith.operators.dedup import first_row_per_key
-from rowsmith.operators.joins import broadcast_if_small, skew_join, hot_keys
+from rowsmith.operators.joins import broadcast_if_small, hot_keys, is_small, skew_join
 from rowsmith.operators.lines import split_lines, strip_file_headers
 from rowsmith.operators.words import tokenize
 from rowsmith.operators.counters import observed_counts
@@ -15,6 +15,7 @@ __all__ = [
     "broadcast_if_small",
     "skew_join",
     "hot_keys",
+    "is_small",
     "split_lines",
     "strip_file_headers",
     "tokenize",

@@ -36,6 +36,11 @@ def hot_keys(df: DataFrame, key: str, min_share: float = 0.01) -> list:
     return [r[key] for r in top if rows and r["_n"] >= min_share * rows]
 
 
+def is_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (counting at most ``max_rows + 1``)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def skew_join(
     big: DataFrame,
     small: DataFrame,
@@ -45,21 +50,51 @@ def skew_join(
     buckets: int = 32,
     min_share: float = 0.01,
     hot: list | None = None,
+    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Equi-join ``big`` and ``small`` on ``key``, spreading hot keys of ``big``.
-
-    Rows of ``big`` whose key is hot get a deterministic salt (a hash of
-    ``salt_by``) in ``[0, buckets)``; rows of ``small`` with a hot key are copied
-    once per salt. Only hot keys are copied, so the extra work is bounded by
-    ``buckets`` times the rows of the few hot keys. Supported ``how``: inner,
-    left (all of ``big``), right (all of ``small``). A right join is the salted
-    inner join plus the ``small`` rows whose key never occurs in ``big``, found
-    with an anti join against ``big``'s pre-aggregated distinct keys.
-
-    Finding the hot keys costs one counting pass over ``big``'s key column;
-    callers that already know them (from an earlier run's statistics) pass
-    ``hot`` to skip it.
+    """Equi-join ``big`` and ``small`` on ``key`` so that no hot key of ``big`` lands in one task.
+
+    Supported ``how``: inner, left (all of ``big``), right (all of ``small``).
+    A right join is an inner join plus the ``small`` rows whose key never occurs
+    in ``big``, found with an anti join against ``big``'s pre-aggregated
+    distinct keys.
+
+    When ``small`` passes the broadcast size check, ``big`` is streamed through a
+    broadcast hash join: it is never shuffled, so its hot keys cost nothing
+    extra. Otherwise hot keys (at least ``min_share`` of ``big``'s rows; found by
+    one counting pass unless given as ``hot``) are salted: their ``big`` rows get
+    a deterministic bucket (a hash of ``salt_by``) in ``[0, buckets)`` and their
+    ``small`` rows are copied once per bucket, so the extra work is bounded by
+    ``buckets`` times the few hot keys' ``small`` rows.
     """
+    if how not in ("inner", "left", "left_outer", "right", "right_outer"):
+        raise ValueError(f"unsupported join type: {how}")
+    keeps_small = how in ("right", "right_outer")
+    if is_small(small, broadcast_rows):
+        matched = big.join(F.broadcast(small), key, "inner" if keeps_small else how)
+    else:
+        matched = _salted_join(big, small, key, "inner" if keeps_small else how, salt_by, buckets, min_share, hot)
+    if not keeps_small:
+        return matched
+    big_keys = big.select(key).where(F.col(key).isNotNull()).distinct()
+    unmatched = small.join(big_keys, key, "left_anti")
+    for c in big.columns:
+        if c != key:
+            unmatched = unmatched.withColumn(c, F.lit(None).cast(big.schema[c].dataType))
+    return matched.unionByName(unmatched.select(*matched.columns))
+
+
+def _salted_join(
+    big: DataFrame,
+    small: DataFrame,
+    key: str,
+    how: str,
+    salt_by: list[str] | None,
+    buckets: int,
+    min_share: float,
+    hot: list | None,
+) -> DataFrame:
+    """Inner or left shuffle join with the hot keys of ``big`` spread over salt buckets."""
     if hot is None:
         hot = hot_keys(big, key, min_share)
     if not hot:
@@ -70,14 +105,4 @@ def skew_join(
     small_salted = small.withColumn(
         "_salt", F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0))))
     )
-    if how in ("inner", "left", "left_outer"):
-        return big_salted.join(small_salted, [key, "_salt"], "left" if how != "inner" else "inner").drop("_salt")
-    if how in ("right", "right_outer"):
-        matched = big_salted.join(small_salted, [key, "_salt"], "inner").drop("_salt")
-        big_keys = big.select(key).where(F.col(key).isNotNull()).distinct()
-        unmatched = small.join(big_keys, key, "left_anti")
-        for c in big.columns:
-            if c != key:
-                unmatched = unmatched.withColumn(c, F.lit(None).cast(big.schema[c].dataType))
-        return matched.unionByName(unmatched.select(*matched.columns))
-    raise ValueError(f"unsupported join type: {how}")
+    return big_salted.join(small_salted, [key, "_salt"], how).drop("_salt")

@@ -66,9 +66,15 @@ def test_hot_keys_found(spark):
 def test_skew_join_equals_plain_join(spark):
     big, small = _join_sides(spark)
     for how in ("inner", "left", "right"):
-        got = skew_join(big, small, "key", how, salt_by=["id"], buckets=4, min_share=0.2)
         want = big.join(small, "key", how)
-        assert rows(got.select(*want.columns)) == rows(want), how
+        # Salted shuffle path: the small side is declared too big to broadcast.
+        salted = skew_join(big, small, "key", how, salt_by=["id"], buckets=4, min_share=0.2, broadcast_rows=3)
+        assert rows(salted.select(*want.columns)) == rows(want), how
+        assert "_salt" in salted._jdf.queryExecution().analyzed().toString()
+        # Broadcast path: the big side streams through without a shuffle.
+        streamed = skew_join(big, small, "key", how, salt_by=["id"])
+        assert rows(streamed.select(*want.columns)) == rows(want), how
+        assert "BroadcastHashJoin" in streamed._jdf.queryExecution().executedPlan().toString()
 
 
 def test_broadcast_only_when_small(spark):
