@@ -294,13 +294,15 @@ def customer_spend_by_profession(spark: SparkSession, tables_dir: str) -> DataFr
     Lines are first reduced to one row per customer id (count and exact sum), so
     the hot customer is a single row before it meets the customer table; the
     join multiplies those per-customer totals by the customer's distinct rows.
+    The customer rows are shuffled once, by id: that layout serves both their
+    deduplication and the join, so neither side is shuffled again.
     """
     per_customer = (
         _spend_lines(spark, tables_dir)
         .groupBy("custid")
         .agg(F.count(F.lit(1)).alias("lines"), F.sum("amount").alias("spend"))
     )
-    customers = read_table(spark, tables_dir, "custs").distinct()
+    customers = read_table(spark, tables_dir, "custs").repartition("custid").distinct()
     joined = per_customer.join(customers, "custid")
     return joined.groupBy("custprofession").agg(
         F.sum("lines").alias("n_txn"),

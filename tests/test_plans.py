@@ -60,3 +60,14 @@ NATIVE = [
 def test_no_python_evaluation(spark, data_root, query):
     p = plan(query(spark, f"{data_root}/sf0.01"))
     assert "EvalPython" not in p and "PythonUDF" not in p
+
+
+def test_customer_rows_are_shuffled_once_by_id(spark, data_root):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        p = plan(transactions.customer_spend_by_profession(spark, f"{data_root}/sf0.01"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in p
+    assert p.count("Exchange hashpartitioning(custid") == 2
+    assert "Exchange hashpartitioning(custid#" in p and p.count("Exchange hashpartitioning(") == 3
