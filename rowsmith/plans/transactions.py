@@ -107,18 +107,21 @@ def top_customers_by_spend(spark: SparkSession, tables_dir: str, k: int = 10) ->
 def hot_customer_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly lines and spend of the customer on the most lines (ties: smallest id).
 
-    The lines are reduced once to (customer, month) totals; the hot customer is
-    picked from those totals and the same reduced rows are joined back, so the
-    raw lines are read and shuffled once (the planner reuses the exchange).
+    One pass, no join: lines are reduced to (customer, month) totals, then to
+    one row per customer carrying its line count and its month rows (at most
+    one per calendar month in the data, however many lines the customer has).
+    The top customer is taken without a global sort and its months unfolded.
     """
     lines = _spend_lines(spark, tables_dir)
     monthly = lines.groupBy("custid", F.trunc(txn_date("txndate"), "month").alias("month")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("amount").alias("exact")
     )
-    hottest = top_k(monthly.groupBy("custid").agg(F.sum("n").alias("_n")), "_n", 1, ["custid"])
-    # One row by construction, so broadcasting it is bounded.
-    mine = monthly.join(F.broadcast(hottest.select("custid")), "custid")
-    return mine.select("custid", "month", "n", round_money("exact").alias("total"))
+    per_customer = monthly.groupBy("custid").agg(
+        F.sum("n").alias("_lines"), F.collect_list(F.struct("month", "n", "exact")).alias("_months")
+    )
+    hottest = top_k(per_customer, "_lines", 1, ["custid"])
+    months = hottest.select("custid", F.inline("_months"))
+    return months.select("custid", "month", "n", round_money("exact").alias("total"))
 
 
 def daily_txn_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
