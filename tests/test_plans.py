@@ -71,3 +71,23 @@ def test_customer_rows_are_shuffled_once_by_id(spark, data_root):
     assert "SortMergeJoin" in p
     assert p.count("Exchange hashpartitioning(custid") == 2
     assert "Exchange hashpartitioning(custid#" in p and p.count("Exchange hashpartitioning(") == 3
+
+
+def test_landed_tables_match_their_declared_schemas(spark, data_root):
+    from rowsmith.schemas import LANDED_SCHEMAS
+
+    for name, schema in LANDED_SCHEMAS.items():
+        actual = spark.read.parquet(f"{data_root}/sf0.01/{name}.parquet").schema
+        assert [(f.name, f.dataType) for f in actual.fields] == [(f.name, f.dataType) for f in schema.fields], name
+
+
+def test_typed_outputs_match_their_declared_schemas(spark, data_root):
+    from rowsmith.schemas import INCIDENT_SCHEMA, INSURANCE_RECORD_SCHEMA, TXN_RECORD_SCHEMA
+
+    def shape(df):
+        return [(f.name, f.dataType) for f in df.schema.fields]
+
+    tables = f"{data_root}/sf0.01"
+    assert shape(incidents.incidents_typed(spark, tables).drop("file", "line_no")) == shape(spark.createDataFrame([], INCIDENT_SCHEMA))
+    assert shape(insurance.insurance_valid_records(spark, tables).drop("file", "line_no")) == shape(spark.createDataFrame([], INSURANCE_RECORD_SCHEMA))
+    assert shape(cells.txn_cells_pivot(spark, tables)) == shape(spark.createDataFrame([], TXN_RECORD_SCHEMA))
