@@ -182,12 +182,17 @@ def txn_state_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 def state_extracts_cached(spark: SparkSession, tables_dir: str, states: tuple[str, ...] = ("California", "Texas")) -> DataFrame:
     """Extract the lines of several states from one cached parse.
 
-    Each extract is written as its own output, all reading the cached parse; the
-    cache is released afterwards and the written extracts are returned.
+    The lines are parsed once and only the lines of the wanted states are
+    cached; each extract is written as its own output from that cache, the cache
+    is released afterwards and the written extracts are returned.
     """
-    parsed = txn_fields(spark, tables_dir).where(F.col("nfields") >= 8).select(
-        "file", "line_no", "fields", field("fields", 7).alias("_state")
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = (
+        txn_fields(spark, tables_dir)
+        .where(F.col("nfields") >= 8)
+        .select("file", "line_no", "fields", field("fields", 7).alias("_state"))
+        .where(F.col("_state").isin(list(states)))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     out = fresh_dir(spark, "state_extracts")
     try:
         for i, state in enumerate(states):
