@@ -32,6 +32,20 @@ def data_root():
     return os.environ["TEST_DATA_DIR"]
 
 
+def tables_in(data_root, name):
+    """The tables folder ``name`` under the test data root; skip when it is not provided."""
+    path = os.path.join(data_root, name)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {name} tables under {data_root}")
+    return path
+
+
+@pytest.fixture(scope="session")
+def odd_dir(data_root):
+    """The small tables with nulls, repeated rows and repeated keys."""
+    return tables_in(data_root, "odd")
+
+
 @pytest.fixture
 def scratch():
     return tempfile.mkdtemp(prefix="rowsmith-test-")

@@ -17,15 +17,15 @@ def test_top_k_dataframe_and_sql_agree(spark, data_root):
     assert df == sql and len(df) == 5
 
 
-def test_count_by_key_equals_group_then_sum(spark, data_root):
-    tables = f"{data_root}/odd"
+def test_count_by_key_equals_group_then_sum(spark, data_root, odd_dir):
+    tables = odd_dir
     lines = split_lines(spark.read.parquet(f"{tables}/txn_lines.parquet")).where(F.col("nfields") >= 8)
     summed = lines.groupBy(field("fields", 7).alias("state")).agg(F.sum(F.lit(1)).alias("n"))
     assert normalise(summed.collect()) == normalise(transactions.state_txn_counts(spark, tables).collect())
 
 
-def test_headerless_csv_all_strings_round_trip(spark, data_root, scratch):
-    custs = spark.read.parquet(f"{data_root}/odd/custs.parquet")
+def test_headerless_csv_all_strings_round_trip(spark, data_root, odd_dir, scratch):
+    custs = spark.read.parquet(f"{odd_dir}/custs.parquet")
     path = f"{scratch}/custs_csv"
     custs.write.options(ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false", emptyValue="").csv(path)
     back = read_csv_all_strings(spark, path, CUSTOMER_COLUMNS)

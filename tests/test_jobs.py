@@ -9,8 +9,8 @@ from rowsmith.plans import incidents, insurance, sales
 from rowsmith.sources.tables import read_table
 
 
-def test_incident_report_writes_its_exports_and_refuses_to_overwrite(spark, data_root, scratch):
-    lines = read_table(spark, f"{data_root}/odd", "incident_lines")
+def test_incident_report_writes_its_exports_and_refuses_to_overwrite(spark, data_root, odd_dir, scratch):
+    lines = read_table(spark, odd_dir, "incident_lines")
     out = f"{scratch}/report"
     months = incidents.incident_report_job(spark, lines, out).collect()
     assert months and all(r.incidentnumcnt > 0 for r in months)
@@ -24,8 +24,8 @@ def test_incident_report_writes_its_exports_and_refuses_to_overwrite(spark, data
         incidents.incident_report_job(spark, lines, out)
 
 
-def test_insurance_etl_exports_agree(spark, data_root, scratch):
-    result = insurance.insurance_etl_job(read_table(spark, f"{data_root}/odd", "insurance_lines"), f"{scratch}/etl")
+def test_insurance_etl_exports_agree(spark, data_root, odd_dir, scratch):
+    result = insurance.insurance_etl_job(read_table(spark, odd_dir, "insurance_lines"), f"{scratch}/etl")
     rows = sorted(tuple(r) for r in result.rows.collect())
     as_json = sorted(tuple(r) for r in spark.read.json(result.json_path).select("id1", "id2", "t", "url").collect())
     assert rows == as_json and result.lines_before_dedup > result.lines_after_dedup > 0

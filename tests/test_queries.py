@@ -7,6 +7,7 @@ import pytest
 
 from rowsmith.plans import cells, course_logs, customers, incidents, insurance, sales, transactions
 from tests.compare import duck, normalise
+from tests.conftest import tables_in
 
 CASES = [
     (incidents.incidents_by_district, incidents.INCIDENTS_BY_DISTRICT_SQL),
@@ -94,7 +95,7 @@ CASES = [
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[f.__name__ for f, _ in CASES])
 def test_query_matches_expected_sql(spark, data_root, scale, query, sql):
-    tables = f"{data_root}/{scale}"
+    tables = tables_in(data_root, scale)
     got = query(spark, tables).collect()
     want = duck(tables).sql(sql).fetchall()
     assert normalise(got) == normalise(want)
@@ -123,15 +124,15 @@ def test_ordered_results_keep_their_order(spark, data_root, query, sql):
         assert keys == sorted(keys, reverse=True)
 
 
-def test_teachers_over_40_forms_agree(spark, data_root):
-    custs = spark.read.parquet(f"{data_root}/odd/custs.parquet")
+def test_teachers_over_40_forms_agree(spark, data_root, odd_dir):
+    custs = spark.read.parquet(f"{odd_dir}/custs.parquet")
     forms = [customers.teachers_over_40_of(custs, form) for form in ("columns", "combined", "sql_eq", "sql")]
     results = [normalise(f.collect()) for f in forms]
     assert all(r == results[0] for r in results) and results[0]
 
 
-def test_teachers_sorted_order(spark, data_root):
-    got = [(r.custfname, r.custlname) for r in customers.teachers_over_40_sorted(spark, f"{data_root}/odd").collect()]
+def test_teachers_sorted_order(spark, data_root, odd_dir):
+    got = [(r.custfname, r.custlname) for r in customers.teachers_over_40_sorted(spark, odd_dir).collect()]
     nulls_first = [tuple((v is not None, v or "") for v in pair) for pair in got]
     assert nulls_first == sorted(nulls_first)
 
@@ -154,8 +155,8 @@ def test_conform_reorders_and_rejects_missing_columns(spark, data_root):
         customers.conform(custs.drop("custage"))
 
 
-def test_typed_load_rejects(spark, data_root):
-    custs = spark.read.parquet(f"{data_root}/odd/custs.parquet")
+def test_typed_load_rejects(spark, data_root, odd_dir):
+    custs = spark.read.parquet(f"{odd_dir}/custs.parquet")
     fits = custs.count() - customers.non_fitting_customers(custs).count()
     assert 0 < fits < custs.count()
 
