@@ -199,10 +199,15 @@ def incident_report_job(
     resolutions with ``incidentnumcount``), ``warrants`` (Parquet of all WARRANTS
     incidents, 12 typed columns) and ``rejects`` (Parquet of lines that do not
     parse). Returns ``(month, incidentnumcnt)`` for the year token, largest first.
-    The parse is cached because four outputs read it; the small result is
+    The parse is cached because four outputs read it (the raw text is kept only
+    on reject rows, the only output that needs it); the small result is
     checkpointed before the cache is released.
     """
-    split = split_incident_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    split = (
+        split_incident_lines(lines)
+        .withColumn("line", F.when(~F.col("parsed"), F.col("line")))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     try:
         incidents = split.where("parsed").select(*INCIDENT_COLUMNS)
         write_parquet(split.where(~F.col("parsed")).select("file", "line_no", "line"), f"{out_dir}/rejects", mode)
