@@ -10,14 +10,22 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
+def is_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    One job asks whether anything is left after skipping ``max_rows`` rows of a
+    constant column, so no data columns are read or sent to the driver.
+    """
+    return df.select(F.lit(1)).offset(max_rows).isEmpty()
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only when it provably has at most ``max_rows`` rows.
 
-    The check counts at most ``max_rows + 1`` rows; beyond the bound the table is
-    returned unmarked and the planner picks a shuffle join instead.
+    Beyond the bound the table is returned unmarked and the planner picks a
+    shuffle join instead.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if is_small(df, max_rows) else df
 
 
 def hot_keys(df: DataFrame, key: str, min_share: float = 0.01) -> list:
@@ -36,11 +44,6 @@ def hot_keys(df: DataFrame, key: str, min_share: float = 0.01) -> list:
     return [r[key] for r in top if rows and r["_n"] >= min_share * rows]
 
 
-def is_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counting at most ``max_rows + 1``)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def skew_join(
     big: DataFrame,
     small: DataFrame,

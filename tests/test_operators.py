@@ -130,3 +130,12 @@ def test_layout(spark):
     one = merge_to_one(spark.range(0, 100, 1, 7))
     assert partition_count(one) == 1
     assert "Exchange" not in one._jdf.queryExecution().executedPlan().toString()
+
+
+def test_is_small_bounds(spark):
+    from rowsmith.operators.joins import is_small
+
+    df = spark.range(0, 1000, 1, 7)
+    assert is_small(df, 1000) and is_small(df, 5000)
+    assert not is_small(df, 999) and not is_small(df, 0)
+    assert is_small(df.where("id < 0"), 0)
