@@ -16,6 +16,10 @@ Sub-packages:
 * ``plans``      – the queries, one function ``(spark, tables_dir) -> DataFrame``
   per query, grouped by domain.
 * ``streaming``  – Structured Streaming jobs over arriving files and message topics.
+
+Also: ``schemas`` (landed and typed-record schemas), ``settings`` (session
+settings sized from the input), ``workspace`` (output folders under the shared
+checkpoint folder) and ``python -m rowsmith`` (run one query from the shell).
 """
 
 __version__ = "0.1.0"
