@@ -62,7 +62,7 @@ class WordTokenizer:
         chunks = text.replace("\n", " ").split(" ")
         if len(self.known) > CACHED_WORDS:
             self.known = {}
-        if new := set(chunks) - self.known.keys():
+        if new := {c for c in chunks if c not in self.known}:
             self._learn(new)
         return b"".join(map(self.known.__getitem__, chunks))
 
