@@ -28,17 +28,20 @@ def line_hash(line: Column) -> Column:
     return F.when(key != "", F.xxhash64(ascii_lower(key)))
 
 
-def drop_common_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+def drop_common_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, keep_one: bool = False) -> DataFrame:
     """``docs`` (doc_id, text, ...) without the lines found in ``min_documents`` documents or more.
 
     Adds ``n_lines`` and ``n_dropped`` and replaces ``text``. Every row counts as a
     document. Blank lines are never dropped; a text that loses all its lines becomes
-    empty, and a null text is treated as empty.
+    empty, and a null text is treated as empty. With ``keep_one``, one of the documents
+    keeps each common line, so that a text with many copies isn't lost with all of them.
     """
     key = F.xxhash64("doc_id", "text")  # equal rows share one entry, which is right for all of them
     hashes = docs.select(key.alias("_key"), F.explode(F.array_distinct(F.transform(split_lines(F.col("text")), line_hash))).alias("line")).filter("line IS NOT NULL")
-    common = stored(hashes.groupBy("line").count().filter(F.col("count") >= min_documents).select("line"), "common-lines")
-    held = hashes.join(common, "line").groupBy("_key").agg(F.collect_set("line").alias("_common"))
+    counted = hashes.groupBy("line").agg(F.count("*").alias("documents"), F.min("_key").alias("keeper"))
+    common = stored(counted.filter(F.col("documents") >= min_documents).select("line", "keeper"), "common-lines")
+    dropped = (F.col("_key") != F.col("keeper")) if keep_one else F.lit(True)
+    held = hashes.join(common, "line").filter(dropped).groupBy("_key").agg(F.collect_set("line").alias("_common"))
     lines = split_lines(F.col("text"))
     kept = F.when(F.col("_common").isNull(), lines).otherwise(F.filter(lines, lambda x: ~F.coalesce(F.array_contains("_common", line_hash(x)), F.lit(False))))
     return (

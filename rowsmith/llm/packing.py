@@ -27,7 +27,7 @@ from rowsmith.sources.tables import read_table
 
 CAPACITY = 2048
 END_ID = 1
-BATCH_PIECES = 50_000
+BATCH_PIECES = 20_000
 CACHED_WORDS = 1_000_000
 VOCABULARY = "word_bpe_49k.json"
 
