@@ -6,7 +6,7 @@ from rowsmith.operators.joins import broadcast_if_small, hot_keys, is_small, ske
 from rowsmith.operators.lines import split_lines, strip_file_headers
 from rowsmith.operators.words import tokenize
 from rowsmith.operators.counters import observed_counts
-from rowsmith.operators.layout import spread, merge_to_one, partition_count
+from rowsmith.operators.layout import spread, merge_to_one
 
 __all__ = [
     "top_k",
@@ -22,5 +22,4 @@ __all__ = [
     "observed_counts",
     "spread",
     "merge_to_one",
-    "partition_count",
 ]

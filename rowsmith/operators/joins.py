@@ -7,25 +7,41 @@ import math
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 1_000_000
+MiB = 1024 * 1024
+DEFAULT_BROADCAST_BYTES = 64 * MiB
+_ROW_BYTES = 16  # what a row takes beside its values
 
 
-def is_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
+def table_bytes(df: DataFrame) -> int:
+    """About how many bytes the values of ``df`` take in memory.
 
-    One job asks whether anything is left after skipping ``max_rows`` rows of a
-    constant column, so no data columns are read or sent to the driver.
+    One aggregate, so every task sends a single row on. Callers pass tables that are
+    cheap to read: a written one, or a plain selection from one.
     """
-    return df.select(F.lit(1)).offset(max_rows).isEmpty()
+    size = F.lit(_ROW_BYTES)
+    for name, kind in df.dtypes:
+        column = F.col(f"`{name}`")
+        if kind in ("string", "binary"):
+            size += F.coalesce(F.octet_length(column), F.lit(0)) + 8
+        elif kind.startswith(("array", "map", "struct")):
+            size += F.coalesce(F.octet_length(F.to_json(F.struct(column))), F.lit(0)) + 8
+        else:
+            size += 8
+    return df.agg(F.sum(size.cast("bigint"))).first()[0] or 0
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it provably has at most ``max_rows`` rows.
+def is_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    """Whether the values of ``df`` take at most ``max_bytes``."""
+    return table_bytes(df) <= max_bytes
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only when it takes at most ``max_bytes``.
 
     Beyond the bound the table is returned unmarked and the planner picks a
     shuffle join instead.
     """
-    return F.broadcast(df) if is_small(df, max_rows) else df
+    return F.broadcast(df) if is_small(df, max_bytes) else df
 
 
 def hot_keys(df: DataFrame, key: str, min_share: float = 0.01) -> list:
@@ -53,7 +69,7 @@ def skew_join(
     buckets: int = 32,
     min_share: float = 0.01,
     hot: list | None = None,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
     """Equi-join ``big`` and ``small`` on ``key`` so that no hot key of ``big`` lands in one task.
 
@@ -73,7 +89,7 @@ def skew_join(
     if how not in ("inner", "left", "left_outer", "right", "right_outer"):
         raise ValueError(f"unsupported join type: {how}")
     keeps_small = how in ("right", "right_outer")
-    if is_small(small, broadcast_rows):
+    if is_small(small, broadcast_bytes):
         matched = big.join(F.broadcast(small), key, "inner" if keeps_small else how)
     else:
         matched = _salted_join(big, small, key, "inner" if keeps_small else how, salt_by, buckets, min_share, hot)

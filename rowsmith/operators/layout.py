@@ -16,8 +16,3 @@ def merge_to_one(df: DataFrame) -> DataFrame:
     The last stage then runs as one task, so use it only where one file is the goal.
     """
     return df.coalesce(1)
-
-
-def partition_count(df: DataFrame) -> int:
-    """The number of partitions the rows are laid out in."""
-    return df.rdd.getNumPartitions()

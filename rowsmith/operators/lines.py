@@ -23,14 +23,14 @@ def split_lines(lines: DataFrame, sep: str = ",", line: str = "line", keep_trail
     return split.withColumn("nfields", F.size("fields"))
 
 
-def strip_file_headers(lines: DataFrame, max_files: int = 1_000_000) -> DataFrame:
+def strip_file_headers(lines: DataFrame) -> DataFrame:
     """Drop every line that contains its own file's line 1 (the header) as a substring.
 
     Repeated header lines inside a file go too. The header table has one row per
-    file; it is broadcast when the file count is within ``max_files``.
+    file; it is broadcast when its texts are small enough.
     """
     headers = lines.where(F.col("line_no") == 1).select("file", F.col("line").alias("_header"))
-    headers = broadcast_if_small(headers, max_files)
+    headers = broadcast_if_small(headers)
     joined = lines.join(headers, "file", "left")
     keep = F.col("_header").isNull() | ~F.col("line").contains(F.col("_header"))
     return joined.where(keep).select(*lines.columns)

@@ -56,7 +56,8 @@ def teachers_over_40_of(custs: DataFrame, form: str = "combined", profession: st
     if form in ("sql_eq", "sql"):
         op = "==" if form == "sql_eq" else "="
         register_sql_functions(custs.sparkSession)
-        return custs.where(f"custprofession {op} '{profession}' AND decimal_text(custage) > {int(min_age)}")
+        query = f"SELECT * FROM {{custs}} WHERE custprofession {op} {{profession}} AND decimal_text(custage) > {{min_age}}"
+        return custs.sparkSession.sql(query, custs=custs, profession=profession, min_age=min_age)
     raise ValueError(f"unknown predicate form: {form}")
 
 

@@ -34,8 +34,6 @@ TEXT_COLUMNS = [
     "address",
 ]
 INCIDENT_COLUMNS = [*TEXT_COLUMNS, "x", "y", "pdid"]
-# Session view the SQL forms of the incident queries read.
-INCIDENTS_VIEW = "rowsmith_incidents"
 
 
 def split_incident_lines(lines: DataFrame) -> DataFrame:
@@ -66,6 +64,38 @@ def reject_incident_lines(lines: DataFrame) -> DataFrame:
     return split_incident_lines(lines).where(~F.col("parsed")).select("file", "line_no", "line")
 
 
+INCIDENT_HEADER = "incidentnum,category,description,dayofweek,date,time,pddistrict,resolution,address,x,y,pdid"
+
+
+def file_verdicts(lines: DataFrame, header: str = INCIDENT_HEADER) -> DataFrame:
+    """Per file: its lines without headers, whether all of them parse, and the first that does not."""
+    split = split_incident_lines(lines)
+    data = ~F.col("line").contains(header)
+    bad = data & ~F.col("parsed")
+    first_bad = F.min(F.when(bad, F.struct("line_no", "line")))
+    return split.groupBy("file").agg(F.count_if(data).alias("n_lines"), first_bad.alias("bad")).select(
+        "file", "n_lines", F.col("bad").isNull().alias("loaded"), F.col("bad.line_no").alias("bad_line_no"), F.col("bad.line").alias("bad_line")
+    )
+
+
+def load_incidents_strictly(lines: DataFrame, out_dir: str, fail: bool = False) -> DataFrame:
+    """Write the typed incidents of files whose every line parses; return the verdict on each file.
+
+    With ``fail``, a line that does not parse stops the job before anything is written.
+    """
+    verdicts = file_verdicts(lines)
+    refused = verdicts.where(~F.col("loaded"))
+    if fail and (first := refused.orderBy("file").first()):
+        raise ValueError(f"{first['file']}, line {first['bad_line_no']} does not parse: {first['bad_line']}")
+    write_parquet(parse_incidents(lines).join(refused.select("file"), "file", "left_anti"), out_dir)
+    return verdicts
+
+
+def incident_strict_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load incident files all or nothing; the verdict names each refused file's first bad line."""
+    return load_incidents_strictly(read_lines(spark, tables_dir, "incident_lines"), fresh_dir(spark, "incidents_strict"))
+
+
 def incident_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incident lines set aside by the parse: headers, short lines, shifted or non-numeric x, y."""
     return reject_incident_lines(read_lines(spark, tables_dir, "incident_lines"))
@@ -91,12 +121,12 @@ def topk_districts(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFram
 
 
 def topk_districts_sql(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
-    """The same top-k stated in SQL over a session view."""
-    _incidents(spark, tables_dir).createOrReplaceTempView(INCIDENTS_VIEW)
+    """The same top-k stated in SQL."""
     return spark.sql(
-        f"SELECT pddistrict, count(incidentnum) AS incidentnumcnt FROM {INCIDENTS_VIEW} "
-        "GROUP BY pddistrict ORDER BY incidentnumcnt DESC, pddistrict LIMIT :k",
-        args={"k": k},
+        "SELECT pddistrict, count(incidentnum) AS incidentnumcnt FROM {incidents} "
+        "GROUP BY pddistrict ORDER BY incidentnumcnt DESC, pddistrict LIMIT {k}",
+        incidents=_incidents(spark, tables_dir),
+        k=k,
     )
 
 
@@ -115,10 +145,10 @@ def topk_categories(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFra
 def incidents_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incident count per year token of the date text, largest first, via SQL functions."""
     register_sql_functions(spark)
-    _incidents(spark, tables_dir).createOrReplaceTempView(INCIDENTS_VIEW)
     return spark.sql(
-        f"SELECT getyear(Date) AS year, count(incidentnum) AS countbyyear FROM {INCIDENTS_VIEW} "
-        "GROUP BY getyear(Date) ORDER BY countbyyear DESC, year"
+        "SELECT getyear(Date) AS year, count(incidentnum) AS countbyyear FROM {incidents} "
+        "GROUP BY getyear(Date) ORDER BY countbyyear DESC, year",
+        incidents=_incidents(spark, tables_dir),
     )
 
 

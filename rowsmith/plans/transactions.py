@@ -133,12 +133,16 @@ def daily_txn_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_txn_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Transaction ids on two or more lines, with line count and distinct line texts."""
+    """Transaction ids on two or more lines, with line count and distinct line texts.
+
+    Texts are told apart by a 128-bit digest, so no line text is shuffled.
+    """
     lines = read_lines(spark, tables_dir, "txn_lines")
-    ids = lines.select(F.substring_index("line", ",", 1).alias("txnid"), "line").where(F.col("txnid") != "")
+    digest = F.unhex(F.md5("line"))
+    ids = lines.select(F.substring_index("line", ",", 1).alias("txnid"), digest.alias("digest")).where(F.col("txnid") != "")
     return (
         ids.groupBy("txnid")
-        .agg(F.count(F.lit(1)).alias("n_lines"), F.count_distinct("line").alias("n_texts"))
+        .agg(F.count(F.lit(1)).alias("n_lines"), F.count_distinct("digest").alias("n_texts"))
         .where(F.col("n_lines") >= 2)
     )
 
@@ -226,7 +230,7 @@ def state_list(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def txn_state_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Attach the state code to each line whose state (field 7) equals a listed name."""
-    codes = broadcast_if_small(state_list(spark, tables_dir), 100_000)
+    codes = broadcast_if_small(state_list(spark, tables_dir))
     lines = txn_fields(spark, tables_dir).where(F.col("nfields") >= 8)
     states = lines.select("file", "line_no", field("fields", 7).alias("state"))
     return states.join(codes, "state").select("file", "line_no", "state", "state_code")

@@ -5,22 +5,31 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 
 def read_csv_all_strings(spark: SparkSession, path: str, names: Sequence[str], sep: str = ",") -> DataFrame:
-    """Headerless CSV with every column read as text under the given names."""
+    """Headerless CSV with every column read as text under the given names.
+
+    Values are kept as they are; within quotes they may hold separators, backslashes,
+    line breaks and quotes (written twice). An empty field is null.
+    """
     schema = StructType([StructField(n, StringType()) for n in names])
-    return spark.read.csv(path, schema=schema, sep=sep, header=False)
+    return spark.read.csv(path, schema=schema, sep=sep, header=False, escape='"', multiLine=True)
 
 
 def read_csv_inferred(spark: SparkSession, path: str, names: Sequence[str], sep: str = ",") -> DataFrame:
-    """Headerless CSV with column types inferred from the data, renamed in order.
+    """Headerless CSV whose columns are int, double or text as the data allow, named in order.
 
-    Inference costs an extra pass over the input; give a schema in production
-    where one is known.
+    Whole numbers beyond 32 bits are double; what looks like a date or a boolean stays
+    text as written. Inference costs an extra pass over the input; give a schema in
+    production where one is known.
     """
-    return spark.read.csv(path, sep=sep, header=False, inferSchema=True).toDF(*names)
+    inferred = spark.read.csv(path, sep=sep, header=False, inferSchema=True, escape='"', multiLine=True).dtypes
+    texts = read_csv_all_strings(spark, path, names, sep)
+    numeric = {n: "int" if kind == "int" else "double" for n, (_, kind) in zip(names, inferred) if kind in ("int", "bigint", "double") or kind.startswith("decimal")}
+    return texts.select(*[F.trim(n).cast(numeric[n]).alias(n) if n in numeric else F.col(n) for n in names])
 
 
 def read_csv_with_header(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:

@@ -18,15 +18,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read a line table for parsing, spread over the cluster if the scan is narrow.
+    """Read a line table ``(file, line_no, line)`` in the splits that its files give.
 
-    Parsing text is CPU work done per line. Large inputs arrive in many file
-    splits and are read as they are; an input that yields fewer scan partitions
-    than the cluster's parallelism (one small file, one row group) is spread
-    round-robin first so every core parses.
+    How finely files are split is a session setting (``spark.sql.files.maxPartitionBytes``).
     """
-    lines = read_table(spark, tables_dir, name)
-    parallelism = spark.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < parallelism:
-        lines = lines.repartition(parallelism)
-    return lines
+    return read_table(spark, tables_dir, name)

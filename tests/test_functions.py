@@ -11,7 +11,7 @@ from rowsmith.functions.numbers import decimal_value, float_value, whole_int
 from rowsmith.functions.sql import register_sql_functions
 from rowsmith.functions.text import mask_url, month_token, split_all_fields, split_fields, state_network_tag, year_token
 from rowsmith.plans.cells import txn_message
-from rowsmith.plans.sales import revenue_class, revenue_class_udf
+from rowsmith.plans.sales import class_of_value, revenue_class, with_function
 
 
 def one_col(spark, values, dtype="string"):
@@ -133,7 +133,7 @@ def test_revenue_class_expression_and_udf_agree(spark):
     df = one_col(spark, [49999.99, 50000.0, None, -10.0], "double")
     native = col_values(df, revenue_class("v"))
     assert native == ["Below Average", "Above Average", None, "Below Average"]
-    assert col_values(df, revenue_class_udf("v")) == native
+    assert [r["c"] for r in with_function(df, class_of_value, "v", "c").collect()] == native
 
 
 def test_scale_settings():

@@ -34,12 +34,11 @@ def test_insurance_etl_exports_agree(spark, data_root, odd_dir, scratch):
 
 def test_profile_view_is_shared_across_sessions_then_dropped(spark, data_root):
     sales_df = read_table(spark, f"{data_root}/sf0.01", "product_sales")
-    name = sales.publish_profile(spark, sales_df)
-    try:
-        other = spark.newSession()
-        assert other.table(name).count() == sales_df.select("product").distinct().count()
-    finally:
-        spark.catalog.dropGlobalTempView(sales.PROFILE_VIEW)
+    with sales.shared_profile(spark, sales_df) as name, sales.shared_profile(spark, sales_df) as second:
+        assert name != second
+        assert spark.newSession().table(name).count() == sales_df.select("product").distinct().count()
+    with pytest.raises(AnalysisException):
+        spark.table(name)
     rows = sales.profile_rows_of_class(spark, sales_df).collect()
     assert rows and {r.Class for r in rows} == {"Above Average"}
-    assert sales.PROFILE_VIEW not in [t.name for t in spark.catalog.listTables("global_temp")]
+    assert not [t.name for t in spark.catalog.listTables("global_temp") if t.name.startswith(sales.PROFILE_VIEW)]

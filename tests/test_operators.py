@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rowsmith.operators.counters import observed_counts
 from rowsmith.operators.dedup import first_row_per_key
 from rowsmith.operators.joins import broadcast_if_small, hot_keys, skew_join
-from rowsmith.operators.layout import merge_to_one, partition_count, spread
+from rowsmith.operators.layout import merge_to_one, spread
 from rowsmith.operators.lines import strip_file_headers
 from rowsmith.operators.topk import top_k, top_k_per_group
 from rowsmith.operators.words import tokenize
@@ -68,7 +68,7 @@ def test_skew_join_equals_plain_join(spark):
     for how in ("inner", "left", "right"):
         want = big.join(small, "key", how)
         # Salted shuffle path: the small side is declared too big to broadcast.
-        salted = skew_join(big, small, "key", how, salt_by=["id"], buckets=4, min_share=0.2, broadcast_rows=3)
+        salted = skew_join(big, small, "key", how, salt_by=["id"], buckets=4, min_share=0.2, broadcast_bytes=60)
         assert rows(salted.select(*want.columns)) == rows(want), how
         assert "_salt" in salted._jdf.queryExecution().analyzed().toString()
         # Broadcast path: the big side streams through without a shuffle.
@@ -79,8 +79,8 @@ def test_skew_join_equals_plain_join(spark):
 
 def test_broadcast_only_when_small(spark):
     small = spark.range(10)
-    assert "broadcast" in broadcast_if_small(small, 100)._jdf.queryExecution().logical().toString().lower()
-    assert "broadcast" not in broadcast_if_small(spark.range(1000), 100)._jdf.queryExecution().logical().toString().lower()
+    assert "broadcast" in broadcast_if_small(small, 1000)._jdf.queryExecution().logical().toString().lower()
+    assert "broadcast" not in broadcast_if_small(spark.range(1000), 1000)._jdf.queryExecution().logical().toString().lower()
 
 
 def test_strip_file_headers(spark):
@@ -117,6 +117,18 @@ def test_read_text_lines_numbers_lines_across_splits(spark, scratch):
     assert df.rdd.getNumPartitions() >= 3
 
 
+def test_text_lines_are_numbered_without_a_shuffle(spark, scratch):
+    with open(os.path.join(scratch, "a.txt"), "w") as fh:
+        fh.write("x\ny\n")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        df = read_text_lines(spark, scratch)
+        assert sorted((r.line_no, r.value) for r in df.collect()) == [(1, "x"), (2, "y")]
+        assert "hashpartitioning" not in df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_observed_counts_in_one_pass(spark):
     df = spark.createDataFrame([(1,), (2,), (None,)], "x int")
     seen = []
@@ -126,9 +138,9 @@ def test_observed_counts_in_one_pass(spark):
 
 def test_layout(spark):
     df = spark.range(100)
-    assert partition_count(spread(df, 5)) == 5
+    assert spread(df, 5).rdd.getNumPartitions() == 5
     one = merge_to_one(spark.range(0, 100, 1, 7))
-    assert partition_count(one) == 1
+    assert one.rdd.getNumPartitions() == 1
     assert "Exchange" not in one._jdf.queryExecution().executedPlan().toString()
 
 
@@ -136,6 +148,20 @@ def test_is_small_bounds(spark):
     from rowsmith.operators.joins import is_small
 
     df = spark.range(0, 1000, 1, 7)
-    assert is_small(df, 1000) and is_small(df, 5000)
-    assert not is_small(df, 999) and not is_small(df, 0)
+    assert is_small(df, 24_000) and not is_small(df, 23_999)
     assert is_small(df.where("id < 0"), 0)
+    long_text = df.select(F.repeat(F.lit("x"), 1000).alias("t"))
+    assert not is_small(long_text, 1_000_000)
+
+
+def test_size_check_sends_one_row_per_task(spark):
+    from pyspark.sql import Observation
+
+    from rowsmith.operators.joins import table_bytes
+
+    seen = Observation("rows")
+    df = spark.range(0, 100_000, 1, 7).observe(seen, F.count(F.lit(1)).alias("n"))
+    assert table_bytes(df) == 2_400_000 and seen.get["n"] == 100_000
+    sized = spark.range(0, 100_000, 1, 7).agg(F.sum("id"))
+    plan = sized._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Exchange") < plan.index("partial_sum")  # summed before anything is sent

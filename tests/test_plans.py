@@ -93,21 +93,7 @@ def test_typed_outputs_match_their_declared_schemas(spark, data_root):
     assert shape(cells.txn_cells_pivot(spark, tables)) == shape(spark.createDataFrame([], TXN_RECORD_SCHEMA))
 
 
-def test_only_narrow_line_scans_are_spread(spark, tmp_path):
+def test_line_scans_are_never_shuffled_for_parsing(spark, data_root):
     from rowsmith.sources.tables import read_lines
 
-    rows = [(f"f{i % 20}", i, f"{i},x") for i in range(2000)]
-    lines = spark.createDataFrame(rows, "file string, line_no bigint, line string")
-    lines.coalesce(1).write.parquet(str(tmp_path / "narrow_lines.parquet"))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
-    spark.conf.set("spark.sql.files.openCostInBytes", "1")
-    try:
-        lines.repartition(32).write.parquet(str(tmp_path / "wide_lines.parquet"))
-        wide = read_lines(spark, str(tmp_path), "wide_lines")
-        assert wide.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
-        assert "RoundRobinPartitioning" not in plan(wide)
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
-        spark.conf.unset("spark.sql.files.openCostInBytes")
-    narrow = read_lines(spark, str(tmp_path), "narrow_lines")
-    assert "RoundRobinPartitioning" in plan(narrow)
+    assert "Exchange" not in plan(read_lines(spark, f"{data_root}/sf0.001", "txn_lines"))

@@ -114,14 +114,8 @@ ORDERED = [
 @pytest.mark.parametrize("query,sql", ORDERED, ids=[f.__name__ for f, _ in ORDERED])
 def test_ordered_results_keep_their_order(spark, data_root, query, sql):
     tables = f"{data_root}/sf0.01"
-    got = [tuple(r) for r in query(spark, tables).collect()]
-    want = duck(tables).sql(sql).fetchall()
-    assert normalise([got[0]]) == normalise([want[0]]) and len(got) == len(want)
-    keys = [r[1] for r in got] if query is not transactions.state_counts_by_name_desc else [r[0] for r in got]
-    if query in (incidents.topk_districts, incidents.incidents_by_year):
-        assert keys == sorted(keys, reverse=True)
-    elif query is transactions.state_counts_by_name_desc:
-        assert keys == sorted(keys, reverse=True)
+    got = [normalise([r])[0] for r in query(spark, tables).collect()]
+    assert got == [normalise([r])[0] for r in duck(tables).sql(sql).fetchall()]
 
 
 def test_teachers_over_40_forms_agree(spark, data_root, odd_dir):
