@@ -51,6 +51,15 @@ def split_all_fields(line: Column | str, sep: str = ",") -> Column:
     return F.split(_col(line), _quote(sep), -1)
 
 
+def split_quoted(line: Column | str) -> Column:
+    """Split ``line`` at the commas outside double quotes and remove the quotes.
+
+    A comma is inside if an odd number of quotes precedes it. Trailing empty fields stay.
+    """
+    parts = F.transform(F.split(_col(line), '"', -1), lambda p, i: F.when(i % 2 == 0, F.replace(p, F.lit(","), F.lit("\0"))).otherwise(p))
+    return F.split(F.array_join(parts, ""), "\0", -1)
+
+
 def field(fields: Column | str, i: int) -> Column:
     """0-based field ``i`` of a split line; null when the line is shorter."""
     return F.get(_col(fields), i)

@@ -15,6 +15,7 @@ from rowsmith.functions.numbers import float_text, float_value
 from rowsmith.operators.joins import skew_join
 from rowsmith.plans.sql_fragments import DECIMAL_RE, is_decimal
 from rowsmith.sources.tables import read_table
+from rowsmith.workspace import written
 
 TXN_FAMILY = "cf"
 # Qualifiers of a transaction record, in record order.
@@ -118,7 +119,32 @@ def lookup_messages(messages: DataFrame, records: DataFrame) -> DataFrame:
 def txn_key_lookup_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Look up every message's row key in the store as a batch."""
     messages = read_table(spark, tables_dir, "txn_key_messages")
-    return lookup_messages(messages, txn_records(_cells(spark, tables_dir)))
+    return lookup_messages(messages, written(txn_records(_cells(spark, tables_dir)), "records"))
+
+
+def lookup_as_of(messages: DataFrame, cells: DataFrame) -> DataFrame:
+    """Every message with the transaction fields that the store held when it was published.
+
+    A row key's cell versions are gathered once (a few per field) and joined to the
+    messages; each message then picks the latest version up to its own time.
+    """
+    versions = F.collect_list(F.struct("qualifier", "version", "value")).alias("_cells")
+    history = written(cells.where(F.col("family") == TXN_FAMILY).groupBy(F.col("rowkey").alias("value")).agg(versions), "history")
+    joined = skew_join(messages.select("kpartition", "koffset", "value", "ts"), history, "value", "left", salt_by=["kpartition", "koffset"])
+    seen = joined.withColumn("_cells", F.filter("_cells", lambda c: c["version"] <= F.col("ts")))
+
+    def latest(name: str) -> Column:
+        own = F.transform(F.filter("_cells", lambda c: c["qualifier"] == name), lambda c: F.struct(c["version"].alias("version"), c["value"].alias("value")))
+        text = F.decode(F.array_max(own)["value"], "UTF-8")
+        return (float_value(text) if name == "amount" else text).alias(name)
+
+    found = F.coalesce(F.size("_cells") > 0, F.lit(False)).alias("found")
+    return seen.select("kpartition", "koffset", "value", "ts", found, *map(latest, TXN_QUALIFIERS))
+
+
+def txn_lookup_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each key message enriched from the store as it stood at the message's publish time."""
+    return lookup_as_of(read_table(spark, tables_dir, "txn_key_messages"), _cells(spark, tables_dir))
 
 
 def enriched_txn_by_payment(spark: SparkSession, tables_dir: str) -> DataFrame:

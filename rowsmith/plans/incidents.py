@@ -9,7 +9,7 @@ quoted comma are rejects. Parsed fields keep their text; empty stays ''.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowsmith.functions.numbers import float_value
@@ -20,7 +20,7 @@ from rowsmith.operators.topk import top_k
 from rowsmith.plans.sql_fragments import DECIMAL_RE, FIELDS, is_decimal
 from rowsmith.sources.sinks import write_json, write_parquet
 from rowsmith.sources.tables import read_lines
-from rowsmith.workspace import fresh_dir
+from rowsmith.workspace import fresh_dir, written
 
 TEXT_COLUMNS = [
     "incidentnum",
@@ -64,6 +64,30 @@ def reject_incident_lines(lines: DataFrame) -> DataFrame:
     return split_incident_lines(lines).where(~F.col("parsed")).select("file", "line_no", "line")
 
 
+def district_months(incidents: DataFrame) -> DataFrame:
+    """Incidents per district and month without gaps, with the change from a month and a year before.
+
+    Dates are written month/day/year. Incidents are counted first; the calendar and the
+    look back then cover one short row per district and month.
+    """
+    part = [F.regexp_extract("Date", r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}|[0-9]{2})$", i) for i in (1, 2, 3)]
+    year = F.when(F.length(part[2]) == 2, F.concat(F.lit("20"), part[2])).otherwise(part[2])
+    date = F.when(part[0] != "", F.try_to_date(F.concat_ws("-", year, F.lpad(part[0], 2, "0"), F.lpad(part[1], 2, "0")), "yyyy-MM-dd"))
+    dated = incidents.select(F.upper(F.trim("pddistrict")).alias("pddistrict"), F.trunc(date, "month").alias("month"))
+    counts = written(dated.where((F.col("pddistrict") != "") & F.col("month").isNotNull()).groupBy("pddistrict", "month").agg(F.count(F.lit(1)).alias("n")), "district_months")
+    ends = counts.agg(F.min("month").alias("first"), F.max("month").alias("last"))  # one row
+    calendar = counts.select("pddistrict").distinct().join(F.broadcast(ends), F.col("first").isNotNull())
+    months = calendar.select("pddistrict", F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    full = months.join(counts, ["pddistrict", "month"], "left").withColumn("n", F.coalesce("n", F.lit(0).cast("bigint")))
+    by_month = Window.partitionBy("pddistrict").orderBy("month")
+    return full.select("pddistrict", "month", "n", (F.col("n") - F.lag("n", 1).over(by_month)).alias("change"), (F.col("n") - F.lag("n", 12).over(by_month)).alias("year_change"))
+
+
+def district_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly incidents per district with their change from the month and the year before."""
+    return district_months(_incidents(spark, tables_dir))
+
+
 INCIDENT_HEADER = "incidentnum,category,description,dayofweek,date,time,pddistrict,resolution,address,x,y,pdid"
 
 

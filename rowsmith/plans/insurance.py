@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from rowsmith.functions.text import field, mask_url, state_network_tag
+from rowsmith.functions.text import field, mask_url, split_quoted, state_network_tag
 from rowsmith.operators.counters import observed_counts
 from rowsmith.operators.layout import merge_to_one, spread
 from rowsmith.operators.lines import split_lines, strip_file_headers
@@ -130,6 +130,26 @@ def insurance_single_part(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge_to_one(distinct_lines(spark, tables_dir))
 
 
+def feed_changes(lines: DataFrame) -> DataFrame:
+    """Per record number: its lines in the earlier (``_a_``) and later (``_b_``) feed, and what became of it.
+
+    Texts are compared by digest, so only digests and counts are shuffled.
+    """
+    data = lines.where(~F.col("line").contains(",".join(RECORD_COLUMNS)))
+    earlier, later = F.col("file").contains("_a_"), F.col("file").contains("_b_")
+    fields = data.where(earlier | later).select("file", F.md5("line").alias("text"), F.explode(F.array(split_quoted("line"))).alias("f"))
+    records = fields.where((F.size("f") == 10) & (field("f", 7) != "")).select("text", field("f", 7).alias("rownum"), earlier.cast("int").alias("a"), later.cast("int").alias("b"))
+    texts = records.groupBy("rownum", "text").agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
+    found = texts.groupBy("rownum").agg(F.sum("a").alias("n_earlier"), F.sum("b").alias("n_later"), F.bool_and((F.col("a") > 0) & (F.col("b") > 0)).alias("same"))
+    status = F.when(F.col("n_later") == 0, "removed").when(F.col("n_earlier") == 0, "added").when(F.col("same"), "unchanged").otherwise("changed")
+    return found.select("rownum", "n_earlier", "n_later", status.alias("status"))
+
+
+def insurance_feed_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which insurance records the later feed added, removed, changed or kept."""
+    return feed_changes(_lines(spark, tables_dir))
+
+
 @dataclass
 class EtlResult:
     rows: DataFrame

@@ -16,14 +16,15 @@ from pyspark.sql import functions as F
 
 from rowsmith.functions.dates import is_us_date, txn_date
 from rowsmith.functions.numbers import decimal_value, is_decimal_text, round_money
-from rowsmith.functions.text import field
+from rowsmith.functions.text import field, split_quoted
 from rowsmith.operators.joins import broadcast_if_small, skew_join
 from rowsmith.operators.lines import split_lines
 from rowsmith.operators.topk import top_k
+from rowsmith.plans.cells import txn_records
 from rowsmith.plans.sql_fragments import FIELDS, decimal_of, is_decimal, money
 from rowsmith.sources.sinks import write_parquet
 from rowsmith.sources.tables import read_lines, read_table
-from rowsmith.workspace import fresh_dir
+from rowsmith.workspace import fresh_dir, written
 
 
 def txn_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -175,6 +176,57 @@ def txn_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(quarantine)
 
 
+CLEAN_COLUMNS = ("txnid", "txndate", "custid", "amount", "category", "product", "city", "state", "spendby")
+
+
+def load_clean_txns(lines: DataFrame, table: str, quarantine: str) -> DataFrame:
+    """Write one typed row per transaction id to ``table``, by month, and invalid lines to ``quarantine``.
+
+    Commas within double quotes don't separate fields. The first valid line of an id, by
+    file and line number, counts. Returns the table.
+    """
+    fields = F.transform(split_quoted("line"), lambda f: F.trim(f))
+    split = lines.select("file", "line_no", "line", F.explode(F.array(fields)).alias("f"))
+    text = [field("f", i) for i in range(9)]
+    date = txn_date(text[1])
+    valid = (
+        (F.size("f") == 9) & text[0].rlike("^[0-9]{1,18}$") & date.isNotNull()
+        & text[2].rlike("^[0-9]+$") & text[3].rlike(r"^[0-9]{1,8}(\.[0-9]{1,2})?$")
+    )
+    typed = [text[0].try_cast("bigint"), date, text[2], text[3].try_cast("decimal(10,2)"), *text[4:7], F.upper(text[7]), F.upper(text[8])]
+    named = [F.when(c != "", c).alias(n) if i > 3 else c.alias(n) for i, (c, n) in enumerate(zip(typed, CLEAN_COLUMNS))]
+    checked = split.select("file", "line_no", "line", F.coalesce(valid, F.lit(False)).alias("valid"), F.struct(*named).alias("row"))
+    write_parquet(checked.where(~F.col("valid")).select("file", "line_no", "line"), quarantine)
+    first = checked.where("valid").groupBy("row.txnid").agg(F.min_by("row", F.struct("file", "line_no")).alias("row")).select("row.*")
+    first.withColumn("month", F.date_format("txndate", "yyyy-MM")).repartition("month", F.pmod("txnid", F.lit(16))).write.partitionBy("month").parquet(table)
+    return lines.sparkSession.read.parquet(table).select(*CLEAN_COLUMNS)
+
+
+def txn_clean_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean transaction table: typed, one row per id, partitioned by month."""
+    out = fresh_dir(spark, "txn_clean")
+    return load_clean_txns(read_lines(spark, tables_dir, "txn_lines"), f"{out}/table", f"{out}/quarantine")
+
+
+def _agreement(custid, date, amount):
+    """What a line and a record must share to agree: null if any part is missing or unreadable."""
+    plain = F.when(amount.rlike(r"^[0-9]+(\.[0-9]+)?$"), F.regexp_replace(F.regexp_replace(amount, r"^0+(?=[0-9])", ""), r"\.0+$|(?<=\.[0-9]{0,99}[1-9])0+$", ""))
+    return F.concat(plain, F.lit("|"), txn_date(date).cast("string"), F.lit("|"), custid)
+
+
+def txn_store_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per transaction id: its lines, its store records and whether any two of them agree."""
+    lines = split_lines(read_lines(spark, tables_dir, "txn_lines"), keep_trailing=True).where(F.col("nfields") >= 4)
+    lined = lines.select(field("fields", 0).alias("txnid"), _agreement(field("fields", 2), field("fields", 1), field("fields", 3)).alias("key"), F.lit(1).alias("l"), F.lit(0).alias("r"))
+    records = txn_records(read_table(spark, tables_dir, "txn_cells"))
+    stored = records.select("txnid", _agreement(F.col("custid"), F.col("txndate"), F.col("amount_text")).alias("key"), F.lit(0).alias("l"), F.lit(1).alias("r"))
+    by_key = lined.union(stored).groupBy("txnid", "key").agg(F.sum("l").alias("l"), F.sum("r").alias("r"))
+    agree = F.col("key").isNotNull() & (F.col("l") > 0) & (F.col("r") > 0)
+    found = by_key.groupBy("txnid").agg(F.sum("l").alias("n_lines"), F.sum("r").alias("n_records"), F.bool_or(agree).alias("agree"))
+    status = F.when(F.col("n_records") == 0, "not_stored").when(F.col("n_lines") == 0, "no_line").when(F.col("agree"), "match").otherwise("differs")
+    return found.select("txnid", "n_lines", "n_records", status.alias("status"))
+
+
 def txn_state_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fields 0 (txnid) and 7 (state) of lines with at least 8 fields."""
     lines = txn_fields(spark, tables_dir).where(F.col("nfields") >= 8)
@@ -230,7 +282,7 @@ def state_list(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def txn_state_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Attach the state code to each line whose state (field 7) equals a listed name."""
-    codes = broadcast_if_small(state_list(spark, tables_dir))
+    codes = broadcast_if_small(written(state_list(spark, tables_dir), "state_codes"))
     lines = txn_fields(spark, tables_dir).where(F.col("nfields") >= 8)
     states = lines.select("file", "line_no", field("fields", 7).alias("state"))
     return states.join(codes, "state").select("file", "line_no", "state", "state_code")

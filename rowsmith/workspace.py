@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -33,3 +33,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the checkpoint root (created by its first writer)."""
     return f"{checkpoint_root(spark).rstrip('/')}/rowsmith/{label}-{uuid.uuid4().hex[:16]}"
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once under the checkpoint root and read back.
+
+    For a derived table that is measured or read more than once.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

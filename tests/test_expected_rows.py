@@ -1,9 +1,11 @@
 """Queries over small tables made up for the test, against rows written by hand."""
 
 import datetime
+import os
 
 import pytest
 
+from rowsmith.plans import cells as cells_plans
 from rowsmith.plans import customers, incidents, insurance, sales, transactions
 from rowsmith.sources.csv import read_csv_inferred
 
@@ -99,3 +101,58 @@ def test_inferred_csv_types_are_int_double_or_text(spark, scratch):
     assert df.dtypes == [("a", "int"), ("b", "double"), ("c", "string"), ("d", "double"), ("e", "string")]
     assert rows(df) == [(1, 3e9, "2024-01-02", 1.5, "true"), (2, 7.0, "2024-01-03", None, "false")]
     assert datetime.date(2024, 1, 2).isoformat() == df.first().c
+
+
+def test_clean_load_takes_the_first_valid_line_of_an_id(spark, txns, scratch):
+    lines = spark.read.parquet(f"{txns}/txn_lines.parquet")
+    got = transactions.load_clean_txns(lines, f"{scratch}/clean", f"{scratch}/bad")
+    found = sorted((r.txnid, r.txndate.isoformat(), str(r.amount), r["product"], r.state, r.spendby) for r in got.collect())
+    assert found == [(1, "2023-01-02", "40.33", "Kite", "NEVADA", "CREDIT"), (2, "2023-01-03", "80.66", "Kite, red", "NEVADA", "CASH")]
+    assert sorted(r.line_no for r in spark.read.parquet(f"{scratch}/bad").collect()) == [4, 6, 7]
+    assert "month=2023-01" in os.listdir(f"{scratch}/clean")
+
+
+CELLS = "rowkey string, family string, qualifier string, value binary, version timestamp"
+
+
+def moment(day):
+    return datetime.datetime(2024, 1, day)
+
+
+def test_store_and_lines_are_reconciled(spark, txns):
+    cells = []
+    for rowkey, date, custid, amount in (("1 0001", "2023-01-02", "7", "40.330"), ("2", "2023-01-03", "8", "80.67"), ("4", "2023-01-03", "8", "1")):
+        cells += [(rowkey, "cf", q, bytearray(v, "utf8"), moment(1)) for q, v in (("txndate", date), ("custid", custid), ("amount", amount))]
+    table(spark, txns, "txn_cells", cells, CELLS)
+    want = [("1", 2, 1, "match"), ("2", 2, 1, "differs"), ("3", 1, 0, "not_stored"), ("4", 0, 1, "no_line")]
+    assert sorted(rows(transactions.txn_store_reconciliation(spark, txns))) == want
+
+
+def test_lookups_see_the_store_of_their_time(spark, scratch):
+    cells = [("5", "cf", "city", b"Old", moment(1)), ("5", "cf", "city", b"New", moment(3)), ("5", "cf", "amount", b"1.5", moment(1)), ("5", "cf", "amount", b"x", moment(3)), ("5", "zz", "city", b"No", moment(1))]
+    table(spark, scratch, "txn_cells", [(a, b, c, bytearray(v), t) for a, b, c, v, t in cells], CELLS)
+    asked = [(0, 0, "5", datetime.datetime(2023, 1, 1)), (0, 1, "5", moment(1)), (0, 2, "5", moment(9)), (0, 3, " 5", moment(9)), (0, 4, None, moment(9))]
+    table(spark, scratch, "txn_key_messages", asked, "kpartition int, koffset long, value string, ts timestamp")
+    got = {r.koffset: (r.found, r.city, r.amount) for r in cells_plans.txn_lookup_as_of(spark, scratch).collect()}
+    assert got == {0: (False, None, None), 1: (True, "Old", 1.5), 2: (True, "New", None), 3: (False, None, None), 4: (False, None, None)}
+
+
+def test_feeds_are_compared_record_by_record(spark, scratch):
+    def line(number, name="Net"):
+        return f'1,1,2015,ca,s,"{name}, x",u,{number},m,'
+
+    a = [",".join(insurance.RECORD_COLUMNS), line(1), line(1), line(2), line(3), "short,line"]
+    b = [line(1), line(2, "Other"), line(4), line("")]
+    table(spark, scratch, "insurance_lines", [(f, i, x) for f, own in (("feed_a_0", a), ("feed_b_0", b)) for i, x in enumerate(own)], LINE)
+    want = [("1", 2, 1, "unchanged"), ("2", 1, 1, "changed"), ("3", 1, 0, "removed"), ("4", 0, 1, "added")]
+    assert sorted(rows(insurance.insurance_feed_changes(spark, scratch))) == want
+
+
+def test_monthly_trend_has_no_gaps(spark, scratch):
+    dates = [("1/5/14", "North "), ("01/31/2014", "NORTH"), ("3/1/14", "NORTH"), ("1/1/15", "SOUTH"), ("2/30/14", "NORTH"), ("", "NORTH"), ("1/1/14", " ")]
+    lines = [("r", i, f"1,C,d,Mon,{d},1:00,{p},R,a,-1.0,2.0,P") for i, (d, p) in enumerate(dates)]
+    table(spark, scratch, "incident_lines", lines, LINE)
+    got = {(r.pddistrict, r.month.strftime("%y%m")): (r.n, r.change, r.year_change) for r in incidents.district_monthly_trend(spark, scratch).collect()}
+    assert len(got) == 26 and got["NORTH", "1401"] == (2, None, None)
+    assert got["NORTH", "1402"] == (0, -2, None) and got["NORTH", "1403"] == (1, 1, None)
+    assert got["NORTH", "1501"] == (0, 0, -2) and got["SOUTH", "1501"] == (1, 1, 1)
