@@ -19,6 +19,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from rowsmith.llm.blocks import in_blocks, spanning_links
 from rowsmith.llm.components import connected_components
 from rowsmith.llm.stored import stored
 from rowsmith.llm.vectors import common_length, is_finite, matrix
@@ -28,7 +29,6 @@ TREES = 4
 SAMPLE_ROWS = 20_000
 LEAF_SAMPLES = 128  # a leaf has about this share of the sample
 SPILL = 0.03  # distance from a split within which a unit vector goes to both sides
-BLOCK_ROWS = 400
 
 
 @dataclass
@@ -79,17 +79,6 @@ def unit(vectors) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def in_blocks(members: DataFrame, group: str) -> DataFrame:
-    """Deal each group of ``members`` (group, node, ...) to pairs of blocks (_one, _two).
-
-    Every two members meet in one pair of blocks at least; ``_block`` is a member's own.
-    """
-    blocks = stored(members.groupBy(group).agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("_blocks")).filter("_blocks > 1"), "blocks")
-    own = members.join(blocks, group, "left").withColumn("_blocks", F.coalesce("_blocks", F.lit(1))).withColumn("_block", F.pmod(F.xxhash64("node"), "_blocks").cast("int"))
-    met = own.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
-    return met.withColumns({"_one": F.least("_block", "_other"), "_two": F.greatest("_block", "_other")}).drop("_blocks", "_other")
-
-
 def embedding_duplicates(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     """Links between the rows of ``vectors`` (vec_id, embedding) whose cosine is ``cosine`` or more.
 
@@ -118,16 +107,7 @@ def embedding_duplicates(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
 
     def unite(key: tuple, members: pd.DataFrame) -> pd.DataFrame:
         own = unit(members["embedding"])
-        near = own @ own.T >= cosine
-        at = np.flatnonzero(near.sum(axis=1) > 1)
-        near, label = near[np.ix_(at, at)], np.arange(len(at))
-        while len(at):
-            least = np.where(near, label, len(at)).min(axis=1)
-            if (least == label).all():
-                break
-            label = least
-        node = members["node"].to_numpy()[at]
-        return pd.DataFrame({"a": node, "b": node[label]})[label != np.arange(len(at))]
+        return spanning_links(members["node"].to_numpy(), own @ own.T >= cosine)
 
     def count(key: tuple, members: pd.DataFrame) -> pd.DataFrame:
         own, block, copies = unit(members["embedding"]), members["_block"].to_numpy(), members["copies"].to_numpy()

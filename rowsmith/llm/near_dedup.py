@@ -8,8 +8,11 @@ the frequent postings, those of passages that many documents quote, are skipped.
 met in a posting count their agreeing coordinates, and what stays above the threshold
 is confirmed on the full sets.
 
-A posting isn't expanded into all of its pairs. Each member meets one of them first;
-only members that this leaves in different groups meet each other.
+A posting isn't expanded into all of its pairs. Its members first meet one of them,
+which differs between postings. Postings that this leaves in different groups are
+gathered in cells around their best linked member, and cells are compared in blocks,
+by signatures and then by full sets, so that no link is lost and no list of pairs is
+written.
 """
 
 from __future__ import annotations
@@ -21,13 +24,17 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from xxhash import xxh3_64_intdigest
 
+from rowsmith.llm.blocks import in_blocks, spanning_links
 from rowsmith.llm.components import connected_components
 from rowsmith.llm.stored import stored
+from rowsmith.operators.joins import broadcast_if_small
 from rowsmith.sources.tables import read_table
 
 COORDINATES = 64
 MATCHES = 36  # a pair at the similarity threshold has fewer with a probability near 1e-5
 SKETCH_BITS = 18
+ORDERS = 4
+KEY_BYTES = 16 * 1024 * 1024  # keys and pairs are broadcast up to this size, so that texts and sets stay where they are
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
 _RANDOM = np.random.default_rng(11)
@@ -120,6 +127,36 @@ def prefix_postings(classes: DataFrame) -> DataFrame:
     return classes.select("set_id", "signature").mapInPandas(post, "set_id long, elements array<long>").select(F.explode("elements").alias("element"), "set_id")
 
 
+def full_sets(used: DataFrame, classes: DataFrame, docs: DataFrame, words: int) -> DataFrame:
+    """(set_id, hashes): the sorted shingles of the classes in ``used``, from one text each."""
+
+    def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"set_id": batch["set_id"], "hashes": [shingles(t, words).tobytes() for t in batch["text"]]})
+
+    chosen = stored(classes.join(used.distinct(), "set_id").select("set_id", "key"), "compared")
+    texts = docs.select(text_key().alias("key"), "text").join(broadcast_if_small(chosen, KEY_BYTES), "key").select("set_id", "text")
+    return stored(texts.dropDuplicates(["set_id"]).mapInPandas(sets, "set_id long, hashes binary"), "shingle-sets")
+
+
+def common_shingles(sets: list[np.ndarray]) -> np.ndarray:
+    """The number of shingles that each two of ``sets`` have in common."""
+    row = np.repeat(np.arange(len(sets), dtype=np.int32), [len(s) for s in sets])
+    every = np.concatenate(sets)
+    order = np.argsort(every, kind="stable")
+    row, new = row[order], np.diff(every[order], prepend=every[order[0]]) != 0
+    column = np.cumsum(new)
+    shared = np.bincount(column) > 1  # a shingle of one set only is in no intersection
+    row, column = row[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
+    both = np.zeros((len(sets), len(sets)), np.float32)
+    for at in range(0, int(shared.sum()), 4096):  # in slices, so that long texts need no more memory
+        first, last = np.searchsorted(column, [at, at + 4096])
+        part = np.zeros((len(sets), 4096), np.float32)
+        part[row[first:last], column[first:last] - at] = 1
+        both += part @ part.T
+    return both
+
+
 def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The ``pairs`` (a, b) of classes whose sets are alike by ``percent`` or more."""
 
@@ -131,21 +168,15 @@ def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int,
 
     signed = classes.select("set_id", "n_shingles", "signature")
     alike = stored(
-        pairs.join(signed.toDF("a", "n_a", "sign_a"), "a")
+        broadcast_if_small(stored(pairs, "pairs"), KEY_BYTES)
+        .join(signed.toDF("a", "n_a", "sign_a"), "a")
         .join(signed.toDF("b", "n_b", "sign_b"), "b")
         .filter(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
         .mapInPandas(agree, "a long, b long"),
         "candidates",
     )
 
-    def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"set_id": batch["set_id"], "hashes": [shingles(t, words).tobytes() for t in batch["text"]]})
-
-    used = alike.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    chosen = stored(classes.join(used, "set_id").select("set_id", "key"), "compared")
-    texts = docs.select(text_key().alias("key"), "text").join(chosen, "key").select("set_id", "text")
-    full = stored(texts.dropDuplicates(["set_id"]).mapInPandas(sets, "set_id long, hashes binary"), "shingle-sets")
+    full = full_sets(alike.select(F.explode(F.array("a", "b")).alias("set_id")), classes, docs, words)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -156,7 +187,21 @@ def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int,
                 keep.append(100 * both >= percent * (len(one) + len(two) - both))
             yield batch.loc[np.array(keep, bool), ["a", "b"]]
 
-    return alike.join(full.toDF("a", "set_a"), "a").join(full.toDF("b", "set_b"), "b").mapInPandas(compare, "a long, b long")
+    return broadcast_if_small(alike, KEY_BYTES).join(full.toDF("a", "set_a"), "a").join(full.toDF("b", "set_b"), "b").mapInPandas(compare, "a long, b long")
+
+
+def pairs_with(hub: str, members: DataFrame) -> DataFrame:
+    """The distinct pairs (a, b) of each member's set and its posting's ``hub``."""
+    one, two = F.col(hub), F.col("set_id")
+    return members.filter(one != two).select(F.least(one, two).alias("a"), F.greatest(one, two).alias("b")).distinct()
+
+
+def still_apart(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """(element, set_id, component) in postings of three or more whose members are in different groups."""
+    own = members.filter("n > 2").join(groups.toDF("set_id", "component"), "set_id", "left").select("element", "set_id", F.coalesce("component", "set_id").alias("component"))
+    own = stored(own, "members")
+    split = own.groupBy("element").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("element")
+    return own.join(stored(split, "split"), "element")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -174,20 +219,37 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         "classes",
     )
     postings = stored(prefix_postings(classes), "postings")
-    shared = stored(postings.groupBy("element").agg(F.min("set_id").alias("first"), F.count("*").alias("n")).filter("n > 1"), "shared")
+    order = F.xxhash64("set_id", F.pmod("element", F.lit(ORDERS)))
+    shared = stored(postings.groupBy("element").agg(F.min_by("set_id", order).alias("hub"), F.count("*").alias("n")).filter("n > 1"), "shared")
     members = stored(postings.join(shared, "element"), "members")
-    met = members.filter("set_id <> first").select(F.col("first").alias("a"), F.col("set_id").alias("b")).distinct()
-    links = stored(confirmed(met, classes, docs, words, percent), "confirmed")
+
+    links = stored(confirmed(pairs_with("hub", members), classes, docs, words, percent), "confirmed")
     groups = stored(connected_components(links), "groups")
 
-    apart = members.filter("n > 2").join(groups.toDF("set_id", "component"), "set_id", "left").select("element", "first", "set_id", F.coalesce("component", "set_id").alias("component"))
-    split = stored(apart.groupBy("element").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("element"), "split")
-    apart = stored(apart.filter("set_id <> first").join(split, "element"), "apart")
-    one, two = apart.select("element", F.col("set_id").alias("a"), F.col("component").alias("c")), apart.select("element", F.col("set_id").alias("b"), F.col("component").alias("d"))
-    rest = one.join(two, "element").filter("c < d").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    more = stored(confirmed(rest, classes, docs, words, percent), "confirmed")
-    if not more.isEmpty():
-        groups = stored(connected_components(links.union(more)), "groups")
+    def may_link(key: tuple, cell: pd.DataFrame) -> pd.DataFrame:
+        values = np.frombuffer(b"".join(cell["signature"]), np.uint32).reshape(-1, COORDINATES)
+        component, same = cell["component"].to_numpy(), np.zeros((len(cell), len(cell)), np.uint8)
+        for own in values.T:
+            same += own[:, None] == own
+        some = ((same >= MATCHES) & (component[:, None] != component)).any(axis=1)
+        return cell.loc[some, ["cell", "node"]]
+
+    def unite(key: tuple, cell: pd.DataFrame) -> pd.DataFrame:
+        sets = [np.frombuffer(h, np.uint64) for h in cell["hashes"]]
+        both, size = common_shingles(sets), np.array([len(s) for s in sets])
+        near = 100 * both >= percent * (size[:, None] + size - both)
+        np.fill_diagonal(near, True)
+        return spanning_links(cell["node"].to_numpy(), near)
+
+    ends = links.select(F.explode(F.array("a", "b")).alias("set_id")).groupBy("set_id").agg(F.count("*").alias("links"))
+    apart = stored(still_apart(members, groups).join(ends, "set_id", "left"), "apart")
+    best = stored(apart.groupBy("element").agg(F.max_by("set_id", F.struct(F.coalesce("links", F.lit(0)), "set_id")).alias("cell")), "best")
+    near = stored(apart.join(best, "element").select("cell", F.col("set_id").alias("node"), "component").distinct(), "cells")
+    signed = broadcast_if_small(stored(in_blocks(near, "cell"), "blocks"), KEY_BYTES).join(classes.select(F.col("set_id").alias("node"), "signature"), "node")
+    cells = stored(signed.groupBy("cell", "_one", "_two").applyInPandas(may_link, "cell long, node long").distinct(), "cells")
+    full = full_sets(cells.select(F.col("node").alias("set_id")), classes, docs, words).withColumnRenamed("set_id", "node")
+    rest = broadcast_if_small(stored(in_blocks(cells, "cell"), "blocks"), KEY_BYTES).join(full, "node").groupBy("cell", "_one", "_two").applyInPandas(unite, "a long, b long")
+    groups = stored(connected_components(links.union(rest)), "groups")
 
     named = classes.select("set_id", "doc_id").join(groups.toDF("set_id", "component"), "set_id", "left").withColumn("group", F.coalesce("component", "set_id"))
     least = named.groupBy("group").agg(F.min("doc_id").alias("component_id"))
