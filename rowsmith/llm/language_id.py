@@ -23,6 +23,7 @@ FILTERS = 8  # of each width
 SAMPLES = 2_000  # windows for each language, at most
 STEPS = 800
 BATCH = 128
+SLICE = 256  # texts cut into windows at a time
 UNKNOWN = "und"
 
 
@@ -156,12 +157,14 @@ def identify_languages(docs: DataFrame, labelled: DataFrame) -> DataFrame:
         pairs, names = network.pairs(), np.array(network.languages, dtype=object)
         for texts in batches:
             total = np.zeros((len(texts), len(names)))
-            cut, owner, size = windows(texts.fillna("").tolist())
-            np.add.at(total, owner, network.probabilities(cut, pairs) * np.maximum(size, 1)[:, None])
+            for at in range(0, len(texts), SLICE):
+                cut, owner, size = windows(texts.iloc[at : at + SLICE].fillna("").tolist())
+                np.add.at(total, owner + at, network.probabilities(cut, pairs) * np.maximum(size, 1)[:, None])
             total /= total.sum(axis=1, keepdims=True)
             yield pd.DataFrame({"lang_pred": names[total.argmax(axis=1)], "score": total.max(axis=1)})
 
-    found = docs.withColumn("_found", predict(F.lower("text")))
+    # Declared nondeterministic so that a filter on its result doesn't run the network a second time.
+    found = docs.withColumn("_found", predict.asNondeterministic()(F.lower("text")))
     known = has_letter(F.col("text"))
     return found.withColumns({"lang_pred": F.when(known, F.col("_found.lang_pred")).otherwise(UNKNOWN), "score": F.when(known, F.col("_found.score")).otherwise(0.0)}).drop("_found")
 

@@ -28,6 +28,7 @@ from rowsmith.sources.tables import read_table
 CAPACITY = 2048
 END_ID = 1
 BATCH_PIECES = 20_000
+OUTPUT_DOCS = 500
 CACHED_WORDS = 1_000_000
 VOCABULARY = "word_bpe_49k.json"
 
@@ -67,17 +68,6 @@ class WordTokenizer:
         return b"".join(map(self.known.__getitem__, chunks))
 
 
-_TOKENIZERS: dict[int, WordTokenizer] = {}
-
-
-def _tokenizer(definition: str) -> WordTokenizer:
-    """One tokenizer for all tasks of a worker process."""
-    key = zlib.crc32(definition.encode())
-    if key not in _TOKENIZERS:
-        _TOKENIZERS[key] = WordTokenizer(definition)
-    return _TOKENIZERS[key]
-
-
 def fill(counts: dict[int, int], capacity: int) -> dict[int, int]:
     """The multiset of lengths, within ``counts``, whose sum is closest to ``capacity`` from below.
 
@@ -128,24 +118,25 @@ def pack(lengths: np.ndarray, capacity: int, keep: int = 0) -> list[list[int]]:
 def cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
     """Tokenise ``docs`` (doc_id, text) and cut each one into pieces of at most ``capacity`` ids.
 
-    Every document ends with ``END_ID``; a null or empty text is that id alone.
+    Every document ends with ``END_ID``; a null or empty text is that id alone. With
+    ``with_ids``, ``ids`` holds the piece's ids as little-endian 32-bit numbers.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = _tokenizer(definition.value)
+        words = WordTokenizer(definition.value)  # goes with the task, so that an idle worker keeps no words
         end, step = np.array([END_ID], "<u4").tobytes(), 4 * capacity
-        for batch in batches:
+        for batch in (b.iloc[i : i + OUTPUT_DOCS] for b in batches for i in range(0, len(b), OUTPUT_DOCS)):
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 ids = (words.encode(text) if text else b"") + end
                 for at in range(0, len(ids), step):
                     piece = ids[at : at + step]
-                    rows.append((doc_id, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4, *([np.frombuffer(piece, "<i4")] if with_ids else [])))
+                    rows.append((doc_id, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4, *([piece] if with_ids else [])))
             yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
 
-    schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long" + ", ids array<int>" * with_ids
+    schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long" + ", ids binary" * with_ids
     names = [c.split()[0] for c in schema.split(", ")]
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(cut, schema)
 
