@@ -138,7 +138,7 @@ def pattern_key(sources: Column) -> Column:
 
 
 def _narrow(docs: DataFrame, cuts: dict[str, Cut]) -> None:
-    """Bring every cut down to a key range of at most CELLS distinct keys, by repeated histograms."""
+    """Bring every cut down to a key range with few documents, by histograms of ever narrower cells."""
     spark = docs.sparkSession
     wide = set(cuts)
     while wide:
@@ -160,15 +160,15 @@ def _narrow(docs: DataFrame, cuts: dict[str, Cut]) -> None:
                     break
                 at += c["size"]
             first = last = i
-            while first > 0 and sum(c["docs"] for c in found[first:i]) < EDGE_DOCS:
-                first -= 1
-                at -= found[first]["size"]
-            while last < len(found) - 1 and sum(c["docs"] for c in found[i + 1 : last + 1]) < EDGE_DOCS:
-                last += 1
+            if found[i]["docs"] <= CELLS or found[i]["width"] == 1:  # narrow enough: add the nearest documents on both sides
+                wide.discard(p)
+                while first > 0 and sum(c["docs"] for c in found[first:i]) < EDGE_DOCS:
+                    first -= 1
+                    at -= found[first]["size"]
+                while last < len(found) - 1 and sum(c["docs"] for c in found[i + 1 : last + 1]) < EDGE_DOCS:
+                    last += 1
             low, width = cut.low, found[i]["width"]
             cut.before, cut.low, cut.high = at, low + found[first]["cell"] * width, min(cut.high, low + (found[last]["cell"] + 1) * width)
-            if sum(c["docs"] for c in found[first : last + 1]) <= CELLS or width == 1:
-                wide.discard(p)
 
 
 def _choose(docs: DataFrame, cuts: dict[str, Cut]) -> None:
