@@ -33,7 +33,7 @@ from rowsmith.sources.tables import read_table
 COORDINATES = 64
 MATCHES = 36  # a pair at the similarity threshold has fewer with a probability near 1e-5
 SKETCH_BITS = 18
-ORDERS = 4
+ORDERS = 4  # orders by which postings choose the member that all others meet first
 KEY_BYTES = 16 * 1024 * 1024  # keys and pairs are broadcast up to this size, so that texts and sets stay where they are
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
@@ -190,9 +190,9 @@ def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int,
     return broadcast_if_small(alike, KEY_BYTES).join(full.toDF("a", "set_a"), "a").join(full.toDF("b", "set_b"), "b").mapInPandas(compare, "a long, b long")
 
 
-def pairs_with(hub: str, members: DataFrame) -> DataFrame:
+def pairs_with_hub(members: DataFrame) -> DataFrame:
     """The distinct pairs (a, b) of each member's set and its posting's ``hub``."""
-    one, two = F.col(hub), F.col("set_id")
+    one, two = F.col("hub"), F.col("set_id")
     return members.filter(one != two).select(F.least(one, two).alias("a"), F.greatest(one, two).alias("b")).distinct()
 
 
@@ -204,27 +204,13 @@ def still_apart(members: DataFrame, groups: DataFrame) -> DataFrame:
     return own.join(stored(split, "split"), "element")
 
 
-def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """Groups of documents whose word shingles have a Jaccard similarity of ``percent`` or more.
+def links_apart(members: DataFrame, links: DataFrame, groups: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links between sets that meet in a posting but that ``links`` leaves in different ``groups``.
 
-    Takes ``docs`` (doc_id, text) and returns a row per input row: doc_id, ``key`` (see
-    ``text_key``), n_shingles, ``group`` (null for a text without words, which is like
-    no other) and component_id, the least doc_id of the group. Links chain.
+    The postings of one family of texts have mostly the same members, so they are merged
+    into one cell, named after the member with the most links. Signatures then leave out
+    whoever can't have a link to another group, and full sets decide on the rest.
     """
-    rows = stored(document_sets(docs, words), "signatures")
-    classes = stored(
-        rows.filter("set_id IS NOT NULL")
-        .groupBy("set_id")
-        .agg(F.min("doc_id").alias("doc_id"), F.min("key").alias("key"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")),
-        "classes",
-    )
-    postings = stored(prefix_postings(classes), "postings")
-    order = F.xxhash64("set_id", F.pmod("element", F.lit(ORDERS)))
-    shared = stored(postings.groupBy("element").agg(F.min_by("set_id", order).alias("hub"), F.count("*").alias("n")).filter("n > 1"), "shared")
-    members = stored(postings.join(shared, "element"), "members")
-
-    links = stored(confirmed(pairs_with("hub", members), classes, docs, words, percent), "confirmed")
-    groups = stored(connected_components(links), "groups")
 
     def may_link(key: tuple, cell: pd.DataFrame) -> pd.DataFrame:
         values = np.frombuffer(b"".join(cell["signature"]), np.uint32).reshape(-1, COORDINATES)
@@ -241,14 +227,43 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         np.fill_diagonal(near, True)
         return spanning_links(cell["node"].to_numpy(), near)
 
+    def dealt(cells: DataFrame) -> DataFrame:
+        return broadcast_if_small(stored(in_blocks(cells, "cell"), "blocks"), KEY_BYTES)
+
     ends = links.select(F.explode(F.array("a", "b")).alias("set_id")).groupBy("set_id").agg(F.count("*").alias("links"))
     apart = stored(still_apart(members, groups).join(ends, "set_id", "left"), "apart")
     best = stored(apart.groupBy("element").agg(F.max_by("set_id", F.struct(F.coalesce("links", F.lit(0)), "set_id")).alias("cell")), "best")
-    near = stored(apart.join(best, "element").select("cell", F.col("set_id").alias("node"), "component").distinct(), "cells")
-    signed = broadcast_if_small(stored(in_blocks(near, "cell"), "blocks"), KEY_BYTES).join(classes.select(F.col("set_id").alias("node"), "signature"), "node")
+    met = stored(apart.join(best, "element").select("cell", F.col("set_id").alias("node"), "component").distinct(), "cells")
+
+    signed = dealt(met).join(classes.select(F.col("set_id").alias("node"), "signature"), "node")
     cells = stored(signed.groupBy("cell", "_one", "_two").applyInPandas(may_link, "cell long, node long").distinct(), "cells")
     full = full_sets(cells.select(F.col("node").alias("set_id")), classes, docs, words).withColumnRenamed("set_id", "node")
-    rest = broadcast_if_small(stored(in_blocks(cells, "cell"), "blocks"), KEY_BYTES).join(full, "node").groupBy("cell", "_one", "_two").applyInPandas(unite, "a long, b long")
+    return dealt(cells).join(full, "node").groupBy("cell", "_one", "_two").applyInPandas(unite, "a long, b long")
+
+
+def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """Groups of documents whose word shingles have a Jaccard similarity of ``percent`` or more.
+
+    Takes ``docs`` (doc_id, text) and returns a row per input row: doc_id, ``key`` (see
+    ``text_key``), n_shingles, ``group`` (null for a text without words, which is like
+    no other) and component_id, the least doc_id of the group. Links chain.
+    """
+    rows = stored(document_sets(docs, words), "signatures")
+    classes = stored(
+        rows.filter("set_id IS NOT NULL")
+        .groupBy("set_id")
+        .agg(F.min("doc_id").alias("doc_id"), F.min("key").alias("key"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")),
+        "classes",
+    )
+    postings = stored(prefix_postings(classes), "postings")
+    order = F.xxhash64("set_id", F.pmod("element", F.lit(ORDERS)))
+    shared = stored(postings.groupBy("element").agg(F.min_by("set_id", order).alias("hub"), F.count("*").alias("n")).filter("n > 1"), "shared")
+    members = stored(postings.join(shared, "element"), "members")
+
+    links = stored(confirmed(pairs_with_hub(members), classes, docs, words, percent), "confirmed")
+    groups = stored(connected_components(links), "groups")
+
+    rest = links_apart(members, links, groups, classes, docs, words, percent)
     groups = stored(connected_components(links.union(rest)), "groups")
 
     named = classes.select("set_id", "doc_id").join(groups.toDF("set_id", "component"), "set_id", "left").withColumn("group", F.coalesce("component", "set_id"))
