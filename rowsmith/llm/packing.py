@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from tokenizers import Tokenizer
@@ -124,21 +125,21 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordTokenizer(definition.value)  # goes with the task, so that an idle worker keeps no words
         end, step = np.array([END_ID], "<u4").tobytes(), 4 * capacity
-        for batch in (b.iloc[i : i + OUTPUT_DOCS] for b in batches for i in range(0, len(b), OUTPUT_DOCS)):
+        for batch in (b.slice(i, OUTPUT_DOCS) for b in batches for i in range(0, b.num_rows, OUTPUT_DOCS)):
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
                 ids = (words.encode(text) if text else b"") + end
                 for at in range(0, len(ids), step):
                     piece = ids[at : at + step]
-                    rows.append((doc_id, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4, *([piece] if with_ids else [])))
-            yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
+                    rows.append((doc_id, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4, piece)[: len(columns)])
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), columns.values())], names=list(columns))
 
+    columns = dict.fromkeys(("doc_id", "start", "length", "ids_crc32", "doc_tokens"), pa.int64()) | ({"ids": pa.binary()} if with_ids else {})
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long" + ", ids binary" * with_ids
-    names = [c.split()[0] for c in schema.split(", ")]
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(cut, schema)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, schema)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
