@@ -147,7 +147,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     Full pieces are sequences by themselves. Pieces are dealt to partitions by hash
     and sorted there, so that a task that runs again packs them alike; equal pieces
-    are interchangeable.
+    are interchangeable. The hash sorts first, so that each batch is a mix of all
+    lengths and has short pieces to fill up the sequences of its long ones.
     """
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -178,7 +179,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             yield packed(pd.concat(pool), 0)[0]
 
     order = ["length", "ids_crc32", "doc_id", "start"]
-    dealt = pieces.repartition(F.xxhash64(*order)).sortWithinPartitions(*order)
+    dealt = pieces.repartition(F.xxhash64(*order)).sortWithinPartitions(F.xxhash64(*order), *order)
     schema = ", ".join(f"{n} {t}" for n, t in pieces.dtypes) + ", sequence_id long, offset long"
     return dealt.mapInPandas(place, schema)
 
