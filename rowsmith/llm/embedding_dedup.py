@@ -2,8 +2,8 @@
 
 Each tree splits the vectors at the median of their projections on random directions.
 Vectors near a split go to both sides, so a close pair is rarely parted, and hardly
-ever by every tree. The trees are fitted on a bounded sample; all vectors go through
-them and are compared within their leaves. Links found there unite components, and
+ever by every tree. Vectors of each length have their own trees, fitted on a bounded
+sample of all lengths; all vectors go through them and are compared within their leaves. Links found there unite components, and
 within these every vector's links are counted.
 
 Equal vectors are one node. A leaf or a component with many nodes is compared in pairs
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from rowsmith.llm.blocks import in_blocks, spanning_links
 from rowsmith.llm.components import connected_components
 from rowsmith.llm.stored import stored
-from rowsmith.llm.vectors import common_length, is_finite, matrix
+from rowsmith.llm.vectors import by_length, is_finite, matrix
 from rowsmith.sources.tables import read_table
 
 TREES = 4
@@ -84,26 +84,25 @@ def embedding_duplicates(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
 
     Returns a row per input row: vec_id, n_links (other rows linked directly), component
     (null for a vector that can't be compared) and component_id, the least vec_id that
-    links reach. Vectors that are null, zero, of an uncommon length or that hold null or
-    non-finite components link with nothing. Equal rows link with each other.
+    links reach. Vectors link with those of their own length. Those that are null, zero or
+    that hold null or non-finite components link with nothing. Equal rows link with each other.
     """
     spark = vectors.sparkSession
-    finite = vectors.withColumn("_usable", is_finite(F.col("embedding")) & F.exists("embedding", lambda x: x != 0))
-    length = common_length(finite.filter("_usable"), "embedding")
-    rows = finite.select("vec_id", F.when(F.col("_usable") & (F.size("embedding") == length), F.col("embedding")).alias("embedding")).withColumn("node", F.when(F.col("embedding").isNotNull(), F.xxhash64("embedding")))
+    usable = is_finite(F.col("embedding")) & F.exists("embedding", lambda x: x != 0)
+    rows = vectors.select("vec_id", F.when(usable, F.col("embedding")).alias("embedding")).withColumn("node", F.when(F.col("embedding").isNotNull(), F.xxhash64("embedding")))
     nodes = stored(rows.filter("node IS NOT NULL").groupBy("node").agg(F.first("embedding").alias("embedding"), F.count("*").alias("copies"), F.min("vec_id").alias("vec_id")), "nodes")
 
-    sample = [r["embedding"] for r in nodes.select("node", "embedding").orderBy("node").limit(SAMPLE_ROWS).collect()]
+    sample = pd.DataFrame({"embedding": [r["embedding"] for r in nodes.select("node", "embedding").orderBy("node").limit(SAMPLE_ROWS).collect()]})
     rng = np.random.default_rng(3)
-    forest = spark.sparkContext.broadcast([grow(unit(sample), rng) for _ in range(TREES)] if sample else [])
+    forest = spark.sparkContext.broadcast({length: [grow(unit(own["embedding"]), rng) for _ in range(TREES)] for length, own in by_length(sample)})
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            if len(batch):
-                own = unit(batch["embedding"])
-                for t, tree in enumerate(forest.value):
+            for length, rows in by_length(batch):
+                own = unit(rows["embedding"])
+                for t, tree in enumerate(forest.value.get(length, [0])):  # a length too rare for the sample is one leaf
                     for leaf, at in leaves_of(tree, own):
-                        yield pd.DataFrame({"leaf": (t << 40) + leaf, "node": batch["node"].to_numpy()[at]})
+                        yield pd.DataFrame({"leaf": (length << 32) + (t << 28) + leaf, "node": rows["node"].to_numpy()[at]})
 
     def unite(key: tuple, members: pd.DataFrame) -> pd.DataFrame:
         own = unit(members["embedding"])

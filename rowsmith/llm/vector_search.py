@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from rowsmith.llm.stored import stored
-from rowsmith.llm.vectors import common_length, is_finite, matrix
+from rowsmith.llm.vectors import by_length, is_finite, matrix
 from rowsmith.sources.tables import read_table
 
 SEGMENT_ROWS = 32_768
@@ -124,32 +124,47 @@ class Segment:
 
 
 def build_index(vectors: DataFrame) -> DataFrame:
-    """(segment, attribute, low, data): the slices of every segment, and its ids as attribute -1.
+    """(length, segment, attribute, low, data): the slices of every segment, and its ids as attribute -1.
 
-    Every task turns its own rows into segments of at most ``SEGMENT_ROWS``.
+    Every task turns its own rows into segments of at most ``SEGMENT_ROWS`` vectors of one length.
     """
 
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for n, rows in enumerate(gathered(batches, SEGMENT_ROWS)):
+        for n, (length, rows) in enumerate(gathered(batches, SEGMENT_ROWS)):
             rows = rows.sort_values("vec_id", kind="stable")
             ids = rows["vec_id"].to_numpy(np.int64)
             out = [(-1, 0, ids.tobytes()), *slice_rows(quantised(rows["embedding"]))]
-            yield pd.DataFrame(out, columns=["attribute", "low", "data"]).assign(segment=f"{TaskContext.get().partitionId()}-{n}")[["segment", "attribute", "low", "data"]]
+            yield pd.DataFrame(out, columns=["attribute", "low", "data"]).assign(length=length, segment=f"{TaskContext.get().partitionId()}-{n}")[["length", "segment", "attribute", "low", "data"]]
 
-    return vectors.coalesce(max(1, math.ceil(vectors.count() / SEGMENT_ROWS))).mapInPandas(build, "segment string, attribute int, low long, data binary")
+    return in_tasks(vectors).mapInPandas(build, "length int, segment string, attribute int, low long, data binary")
 
 
-def gathered(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
-    """The rows of ``batches`` in frames of ``size`` rows; the last one may have fewer."""
+def in_tasks(vectors: DataFrame) -> DataFrame:
+    """``vectors`` in a partition for each ``SEGMENT_ROWS`` rows, sorted there by the vectors' length."""
+    return vectors.coalesce(max(1, math.ceil(vectors.count() / SEGMENT_ROWS))).sortWithinPartitions(F.size("embedding"))
+
+
+def gathered(batches: Iterator[pd.DataFrame], size: int) -> Iterator[tuple[int, pd.DataFrame]]:
+    """(length, rows): the rows of ``batches``, sorted by length, in frames of ``size``; the last one of a length may have fewer."""
     held: list[pd.DataFrame] = []
-    for batch in batches:
-        held.append(batch)
+    last = 0
+    for length, own in (part for batch in batches for part in by_length(batch)):
+        if length != last and sum(map(len, held)):
+            yield last, pd.concat(held)
+            held = []
+        last = length
+        held.append(own)
         while sum(map(len, held)) >= size:
             rows = pd.concat(held)
-            yield rows.iloc[:size]
+            yield length, rows.iloc[:size]
             held = [rows.iloc[size:]]
     if sum(map(len, held)):
-        yield pd.concat(held)
+        yield last, pd.concat(held)
+
+
+def listed(parts: DataFrame, name: str) -> DataFrame:
+    """(length, ``name``) of ``parts`` as a table of its own, since both sides of a cogroup need it."""
+    return parts.sparkSession.createDataFrame(parts.select("length", name).collect(), f"length int, {name} string")
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int = TOP) -> DataFrame:
@@ -157,23 +172,19 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = TOP) -> DataFrame:
 
     ``is_query`` selects the queries among the rows. Returns query_id, rank (from 1),
     vec_id and score; equal scores go by vec_id. A row is no neighbour of a query with
-    its own id; of several queries with one id, the results are merged. Rows without
-    an id, null vectors, those of an uncommon length and those with null or non-finite
-    components take no part.
+    its own id; of several queries with one id, the results are merged. Each query meets
+    all vectors of its own length. Rows without an id, null vectors and those with null
+    or non-finite components take no part.
     """
     usable = vectors.filter(F.col("vec_id").isNotNull() & is_finite(F.col("embedding")))
-    usable = usable.filter(F.size("embedding") == common_length(usable, "embedding"))
     index = stored(build_index(usable), "bit-slices")
 
     def queries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for n, rows in enumerate(gathered(batches, QUERY_ROWS)):
+        for n, (length, rows) in enumerate(gathered(batches, QUERY_ROWS)):
             ids = rows["vec_id"].to_numpy(np.int64)
-            yield pd.DataFrame({"block": [f"{TaskContext.get().partitionId()}-{n}"], "ids": [ids.tobytes()], "queries": [quantised(rows["embedding"]).tobytes()]})
+            yield pd.DataFrame({"length": [length], "block": [f"{TaskContext.get().partitionId()}-{n}"], "ids": [ids.tobytes()], "queries": [quantised(rows["embedding"]).tobytes()]})
 
-    asked = usable.filter(is_query)
-    blocks = stored(asked.coalesce(max(1, math.ceil(asked.count() / SEGMENT_ROWS))).mapInPandas(queries, "block string, ids binary, queries binary"), "queries")
-    segment_ids = [r["segment"] for r in index.filter("attribute = -1").select("segment").collect()]
-    block_ids = [r["block"] for r in blocks.select("block").collect()]
+    blocks = stored(in_tasks(usable.filter(is_query)).mapInPandas(queries, "length int, block string, ids binary, queries binary"), "queries")
 
     def search(key: tuple, slices: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -187,9 +198,9 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = TOP) -> DataFrame:
                     found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids, "score": scores}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
 
-    # Every block of queries meets every segment once; both lists have an entry for thousands of rows.
-    left = index.withColumn("block", F.explode(F.lit(block_ids).cast("array<string>"))).groupBy("segment", "block")
-    right = blocks.withColumn("segment", F.explode(F.lit(segment_ids).cast("array<string>"))).groupBy("segment", "block")
+    # Every block of queries meets every segment of its length once; both lists have an entry for thousands of rows.
+    left = index.join(F.broadcast(listed(blocks, "block")), "length").groupBy("segment", "block")
+    right = blocks.join(F.broadcast(listed(index.filter("attribute = -1"), "segment")), "length").groupBy("segment", "block")
     found = left.cogroup(right).applyInPandas(search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, functions as F
+import pandas as pd
+from pyspark.sql import Column, functions as F
 
 
 def is_finite(vector: Column) -> Column:
@@ -14,10 +15,10 @@ def is_finite(vector: Column) -> Column:
     return F.coalesce(vector.isNotNull() & (F.size(vector) > 0) & ~bad, F.lit(False))
 
 
-def common_length(vectors: DataFrame, column: str) -> int:
-    """The length that most vectors of ``column`` have; the greater one of a tie, 0 for no vectors."""
-    lengths = vectors.groupBy(F.size(column).alias("length")).count().orderBy(F.desc("count"), F.desc("length")).limit(1).collect()
-    return lengths[0]["length"] if lengths else 0
+def by_length(rows: pd.DataFrame) -> Iterator[tuple[int, pd.DataFrame]]:
+    """(length, rows with an ``embedding`` of that length), from the least length up."""
+    for length, own in rows.groupby(rows["embedding"].map(len)):
+        yield int(length), own
 
 
 def matrix(vectors: Sequence) -> np.ndarray:

@@ -75,6 +75,13 @@ def test_search_is_exact(spark, vectors):
     assert sorted(map(tuple, got.collect())) == sorted(best(rows))
 
 
+def test_each_length_is_compared_with_its_own(spark, vectors):
+    long, short = clustered(300, 2), [(1000 + i, v) for i, v in clustered(100, 3, 16)] + [(2000, [1.0] * 16), (2001, [1.0] * 16)]
+    path = vectors(long + short)
+    assert sorted(map(tuple, embedding_neighbours(spark, path).collect())) == sorted([*best(long), *best(short)])
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in embedding_groups(spark, path).collect()) == sorted(near_groups(long) + near_groups(short))
+
+
 def test_few_and_no_rows(spark, vectors):
     rows = [(0, [0.5, -0.5]), (1, [0.25, 3.0]), (2, [0.25, 3.0])]
     path = vectors(rows)
