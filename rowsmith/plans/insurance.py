@@ -21,7 +21,7 @@ from rowsmith.operators.lines import split_lines, strip_file_headers
 from rowsmith.plans.sql_fragments import FIELDS
 from rowsmith.sources.sinks import write_json, write_parquet
 from rowsmith.sources.tables import read_lines
-from rowsmith.workspace import fresh_dir
+from rowsmith.workspace import fresh_dir, written
 
 log = logging.getLogger(__name__)
 
@@ -125,9 +125,12 @@ def insurance_export_five_parts(spark: SparkSession, tables_dir: str, n: int = 5
 
 
 def insurance_single_part(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The distinct lines merged into one partition without a further shuffle."""
+    """The distinct lines merged into one partition without a further shuffle.
+
+    They are written first, so that all tasks deduplicate and the single one only copies.
+    """
     log.info("distinct insurance lines merged into one partition")
-    return merge_to_one(distinct_lines(spark, tables_dir))
+    return merge_to_one(written(distinct_lines(spark, tables_dir), "distinct_lines"))
 
 
 def feed_changes(lines: DataFrame) -> DataFrame:

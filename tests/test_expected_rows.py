@@ -72,7 +72,9 @@ def test_insurance_records_need_ten_fields(spark, scratch):
     plan = insurance.insurance_distinct_lines(spark, scratch)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan") == 2  # the lines and their headers
     assert insurance.insurance_export_five_parts(spark, scratch).rdd.getNumPartitions() == 5
-    assert insurance.insurance_single_part(spark, scratch).rdd.getNumPartitions() == 1
+    single = insurance.insurance_single_part(spark, scratch)
+    assert single.rdd.getNumPartitions() == 1 and sorted(r.line for r in single.collect()) == sorted([good, open_end, quoted])
+    assert "Aggregate" not in single._jdf.queryExecution().executedPlan().toString()  # the one task only copies
 
 
 def test_strict_load_refuses_files_with_a_bad_line(spark, scratch):
