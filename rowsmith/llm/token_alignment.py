@@ -15,7 +15,9 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
+from functools import cached_property
 from hashlib import sha256
 from typing import NamedTuple
 
@@ -23,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from rowsmith.llm.stored import stored
@@ -32,6 +35,9 @@ from rowsmith.sources.tables import read_table
 BYTE_LEVEL, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 BLOCK = 1 << 20  # entries of a product that are in memory at a time
 SLICE = 100
+# How the byte-level vocabulary's texts are split before merging.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONG_SPACE = re.compile(r"\s{1000}")
 
 
 class Matrix(NamedTuple):
@@ -78,9 +84,14 @@ def overlaps(a_ends: np.ndarray, b_ends: np.ndarray) -> Iterator[tuple[np.ndarra
     return over_bytes(a_ends).times(over_bytes(b_ends).transposed())
 
 
+def common_ends(a_ends: np.ndarray, b_ends: np.ndarray) -> np.ndarray:
+    """The offsets at which tokens of both end, and so do the groups."""
+    return np.intersect1d(a_ends, b_ends, assume_unique=True)
+
+
 def shared_groups(a_ends: np.ndarray, b_ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Blocks of (token of A, token of B, 1) for all tokens of the same group, by position."""
-    borders = np.intersect1d(a_ends, b_ends)
+    borders = common_ends(a_ends, b_ends)
     return over_groups(a_ends, borders).times(over_groups(b_ends, borders).transposed())
 
 
@@ -105,26 +116,36 @@ class Aligner:
     """Both tokenizers, and what the tokens of a text have in common."""
 
     def __init__(self, byte_level: str, pieces: bytes):
-        self.a, self.b = Tokenizer.from_str(byte_level), SentencePieceProcessor(model_proto=pieces)
-        self.a.encode_special_tokens = True
+        self.definition, self.b = byte_level, SentencePieceProcessor(model_proto=pieces)
         self.tokens = byte_level_tokens(byte_level), piece_tokens(self.b)
+        # Ids rise in the order of merges, so they serve as ranks.
+        self.a = Encoding("byte-level", pat_str=SPLIT, mergeable_ranks={t: i for i, t in self.tokens[0].items()}, special_tokens={})
+        self.lengths = [np.array([len(t.get(i, b"")) for i in range(max(t) + 1)]) for t in self.tokens]
         # The written form of each id, followed by what separates it: within a group, and at its end.
         self.written = [np.array([f"{i}{c}" for c in ends for i in range(max(t) + 1)], object) for t, ends in zip(self.tokens, (",|", ",;"))]
 
+    @cached_property
+    def patient(self) -> Tokenizer:
+        """The byte-level tokenizer as its file defines it: slower, but long runs of white space don't exhaust its stack."""
+        tokenizer = Tokenizer.from_str(self.definition)
+        tokenizer.encode_special_tokens = True
+        return tokenizer
+
+    def byte_level_ids(self, text: str) -> list[int]:
+        return self.patient.encode(text, add_special_tokens=False).ids if LONG_SPACE.search(text) else self.a.encode_ordinary(text)
+
     def encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
         """(ids of A, their ends, ids of B, their ends) for each text with a space before it; all empty where tokens don't add up to it."""
-        a_ids = [e.ids for e in self.a.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
-        for text, *ids in zip(texts, a_ids, self.b.encode(texts, num_threads=1)):
+        for text, *ids in zip(texts, (self.byte_level_ids(" " + t) for t in texts), self.b.encode(texts, num_threads=1)):
             wanted, out = (" " + text).encode(), []
-            for own, known in zip(ids, self.tokens):
-                found = [known[i] for i in own]
-                if text and b"".join(found) == wanted:
-                    out += [np.array(own, np.int64), np.cumsum([len(f) for f in found])]
+            for own, known, length in zip(ids, self.tokens, self.lengths):
+                if text and b"".join(map(known.__getitem__, own)) == wanted:
+                    found = np.array(own, np.int64)
+                    out += [found, np.cumsum(length[found])]
             yield tuple(out) if len(out) == 4 else (np.empty(0, np.int64),) * 4
 
-    def groups(self, a: np.ndarray, a_ends: np.ndarray, b: np.ndarray, b_ends: np.ndarray) -> str:
-        """The ids of each group, as in ``a1,a2|b1;a3|b2,b3``."""
-        borders = np.intersect1d(a_ends, b_ends)
+    def groups(self, a: np.ndarray, a_ends: np.ndarray, b: np.ndarray, b_ends: np.ndarray, borders: np.ndarray) -> str:
+        """The ids of each group up to the ``borders``, as in ``a1,a2|b1;a3|b2,b3``."""
         a_upto, b_upto = (np.searchsorted(ends, borders, "right") for ends in (a_ends, b_ends))
         parts = np.empty(len(a) + len(b), object)
         for ids, ends, others, written in ((a, a_ends, np.concatenate([[0], b_upto]), self.written[0]), (b, b_ends, a_upto, self.written[1])):
@@ -157,8 +178,9 @@ def aligned(docs: DataFrame, byte_level_file: str, piece_file: str) -> DataFrame
                     pairs.append(b[j[together]] << 32 | a[i[together]])
                 linked = np.concatenate(pairs) if pairs else np.empty(0, np.int64)
                 pair, times = np.unique(linked, return_counts=True)
-                digest = sha256(aligner.groups(a, a_ends, b, b_ends).encode()).hexdigest() if len(a) else ""
-                rows.append((doc_id, len(a), len(b), len(np.intersect1d(a_ends, b_ends)), len(linked), digest, pair & 0xFFFFFFFF, pair >> 32, times))
+                borders = common_ends(a_ends, b_ends)
+                digest = sha256(aligner.groups(a, a_ends, b, b_ends, borders).encode()).hexdigest() if len(a) else ""
+                rows.append((doc_id, len(a), len(b), len(borders), len(linked), digest, pair & 0xFFFFFFFF, pair >> 32, times))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=[*numbers, "groups_sha256", *arrays])
 
     schema = ", ".join([f"{n} long" for n in numbers] + ["groups_sha256 string"] + [f"{n} array<int>" for n in arrays])
