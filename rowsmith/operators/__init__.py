@@ -7,6 +7,8 @@ from rowsmith.operators.lines import split_lines, strip_file_headers
 from rowsmith.operators.words import tokenize
 from rowsmith.operators.counters import observed_counts
 from rowsmith.operators.layout import spread, merge_to_one
+from rowsmith.operators.ranks import with_smaller_count
+from rowsmith.operators.timeline import with_nearest
 
 __all__ = [
     "top_k",
@@ -22,4 +24,6 @@ __all__ = [
     "observed_counts",
     "spread",
     "merge_to_one",
+    "with_smaller_count",
+    "with_nearest",
 ]

@@ -8,11 +8,15 @@ one record per row key happen in a single aggregation keyed by row key.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsmith.functions.numbers import float_text, float_value
 from rowsmith.operators.joins import skew_join
+from rowsmith.operators.timeline import with_nearest
 from rowsmith.plans.sql_fragments import DECIMAL_RE, is_decimal
 from rowsmith.sources.tables import read_table
 from rowsmith.workspace import written
@@ -122,24 +126,43 @@ def txn_key_lookup_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lookup_messages(messages, written(txn_records(_cells(spark, tables_dir)), "records"))
 
 
-def lookup_as_of(messages: DataFrame, cells: DataFrame) -> DataFrame:
-    """Every message with the transaction fields that the store held when it was published.
+def cell_changes(cells: DataFrame, time: str = "version") -> DataFrame:
+    """One row per row key and version of transaction cells: the fields written then, as text, else null."""
+    q = F.col("qualifier")
+    picks = [F.max(F.when(q == name, F.decode("value", "UTF-8"))).alias(name) for name in TXN_QUALIFIERS]
+    return cells.where(F.col("family") == TXN_FAMILY).groupBy("rowkey", F.col("version").alias(time)).agg(*picks)
 
-    A row key's cell versions are gathered once (a few per field) and joined to the
-    messages; each message then picks the latest version up to its own time.
+
+def record_history(cells: DataFrame) -> DataFrame:
+    """Every state of every transaction record, with the time from which and until which it held.
+
+    A version with the same text as before is no change. The current state has no end.
     """
-    versions = F.collect_list(F.struct("qualifier", "version", "value")).alias("_cells")
-    history = written(cells.where(F.col("family") == TXN_FAMILY).groupBy(F.col("rowkey").alias("value")).agg(versions), "history")
-    joined = skew_join(messages.select("kpartition", "koffset", "value", "ts"), history, "value", "left", salt_by=["kpartition", "koffset"])
-    seen = joined.withColumn("_cells", F.filter("_cells", lambda c: c["version"] <= F.col("ts")))
+    changes = written(cell_changes(cells.where(F.col("qualifier").isin(TXN_QUALIFIERS)), "valid_from"), "changes")
+    seen = with_nearest(changes, "rowkey", ["valid_from"], TXN_QUALIFIERS, "was_")
+    changed = [F.col(n).isNotNull() & ~F.col(n).eqNullSafe(F.col(f"was_{n}")) for n in TXN_QUALIFIERS]
+    states = seen.where(reduce(or_, changed)).select("rowkey", "valid_from", *[F.coalesce(n, f"was_{n}").alias(n) for n in TXN_QUALIFIERS])
+    ended = with_nearest(written(states, "states"), "rowkey", ["valid_from"], ["valid_from"], "next_", later=True)
+    return ended.select("rowkey", "valid_from", F.col("next_valid_from").alias("valid_to"), *TXN_QUALIFIERS)
 
-    def latest(name: str) -> Column:
-        own = F.transform(F.filter("_cells", lambda c: c["qualifier"] == name), lambda c: F.struct(c["version"].alias("version"), c["value"].alias("value")))
-        text = F.decode(F.array_max(own)["value"], "UTF-8")
-        return (float_value(text) if name == "amount" else text).alias(name)
 
-    found = F.coalesce(F.size("_cells") > 0, F.lit(False)).alias("found")
-    return seen.select("kpartition", "koffset", "value", "ts", found, *map(latest, TXN_QUALIFIERS))
+def txn_record_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each stored transaction's record said, from when until when."""
+    return record_history(_cells(spark, tables_dir))
+
+
+def lookup_as_of(messages: DataFrame, cells: DataFrame) -> DataFrame:
+    """Every message with the transaction fields that the store held when it was published.
+
+    Messages and versions lie on one timeline per row key, where each message takes the
+    latest value before it; a version of the same time comes first. Neither a key with
+    many versions nor one with many messages meets in one task.
+    """
+    asked = messages.select("kpartition", "koffset", F.col("value").alias("rowkey"), "ts", F.lit(True).alias("asks"))
+    events = cell_changes(cells, "ts").withColumns({"stored": F.lit(True), "asks": F.lit(False)}).unionByName(asked, allowMissingColumns=True)
+    seen = with_nearest(written(events, "lookups"), "rowkey", ["ts", "asks"], [*TXN_QUALIFIERS, "stored"], "last_").where("asks")
+    fields = [(float_value("last_amount") if n == "amount" else F.col(f"last_{n}")).alias(n) for n in TXN_QUALIFIERS]
+    return seen.select("kpartition", "koffset", F.col("rowkey").alias("value"), "ts", F.coalesce("last_stored", F.lit(False)).alias("found"), *fields)
 
 
 def txn_lookup_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -186,6 +209,23 @@ ENRICHED_TXN_BY_PAYMENT_SQL = (
     "SELECT r.state, r.payment, count(*) AS n, sum(CAST(r.amount AS DOUBLE)) AS total FROM txn_key_messages m "
     f"JOIN ({TXN_CELLS_PIVOT_SQL}) r ON m.value = r.rowkey WHERE r.amount IS NOT NULL GROUP BY 1, 2"
 )
+_CHANGES = (
+    "SELECT rowkey, version, " + ", ".join(f"max(CASE WHEN qualifier = '{q}' THEN decode(value) END) AS {q}" for q in TXN_QUALIFIERS)
+    + " FROM txn_cells WHERE family = 'cf' AND qualifier IN ('" + "', '".join(TXN_QUALIFIERS) + "') GROUP BY 1, 2"
+)
+_STATES = "SELECT rowkey, version, " + ", ".join(
+    f"last_value({q} IGNORE NULLS) OVER (PARTITION BY rowkey ORDER BY version) AS {q}" for q in TXN_QUALIFIERS
+) + f" FROM ({_CHANGES})"
+TXN_RECORD_HISTORY_SQL = (
+    f"SELECT rowkey, timezone('UTC', version), timezone('UTC', lead(version) OVER (PARTITION BY rowkey ORDER BY version)), {', '.join(TXN_QUALIFIERS)} "
+    f"FROM (SELECT *, ({', '.join(TXN_QUALIFIERS)}) IS DISTINCT FROM lag(({', '.join(TXN_QUALIFIERS)})) OVER (PARTITION BY rowkey ORDER BY version) AS new "
+    f"FROM ({_STATES})) WHERE new"
+)
+TXN_LOOKUP_AS_OF_SQL = (
+    f"SELECT m.kpartition, m.koffset, m.value, timezone('UTC', m.ts), EXISTS (SELECT 1 FROM txn_cells c WHERE family = 'cf' AND c.rowkey = m.value AND c.version <= m.ts), "
+    + ", ".join(_FLOAT.replace("amount", "s.amount") if q == "amount" else f"s.{q}" for q in TXN_QUALIFIERS)
+    + f" FROM txn_key_messages m ASOF LEFT JOIN ({_STATES}) s ON m.value = s.rowkey AND m.ts >= s.version"
+)
 TXN_JSON_MESSAGES_SQL = (
     "SELECT rowkey, json_object('txnid', CASE WHEN regexp_full_match(txnid, '[0-9]+') THEN CAST(txnid AS DECIMAL(38,0)) END, "
     "'txndate', txndate, 'custid', custid, 'price', CAST(amount AS VARCHAR), 'product', prodname, 'category', category, "

@@ -6,6 +6,8 @@ splitting and number rules read the same in every statement.
 
 # A line's fields: split at every comma, trailing empty fields dropped.
 FIELDS = "CASE WHEN line <> '' AND rtrim(line, ',') = '' THEN []::VARCHAR[] ELSE string_split(rtrim(line, ','), ',') END"
+# A line's fields, trimmed: split at the commas outside double quotes, without the quotes.
+QUOTED_FIELDS = "list_transform(string_split(array_to_string(list_transform(string_split(line, '\"'), lambda p, i: CASE WHEN i % 2 = 1 THEN replace(p, ',', chr(1)) ELSE p END), ''), chr(1)), lambda f: trim(f, ' '))"
 # Decimal-number text (surrounding white space ignored).
 DECIMAL_RE = r"^\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+))\s*$"
 WHOLE_RE = r"^\s*([+-]?[0-9]+)\s*$"
@@ -25,3 +27,10 @@ def whole_of(x: str) -> str:
 
 def money(x: str) -> str:
     return f"CAST(round({x}, 2) AS DECIMAL(20,2))"
+
+
+def date_of(x: str) -> str:
+    return (
+        f"(CASE WHEN regexp_full_match({x}, '[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}}') THEN TRY_STRPTIME({x}, '%m-%d-%Y')::DATE "
+        f"WHEN regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_STRPTIME({x}, '%Y-%m-%d')::DATE END)"
+    )

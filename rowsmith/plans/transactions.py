@@ -179,11 +179,10 @@ def txn_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 CLEAN_COLUMNS = ("txnid", "txndate", "custid", "amount", "category", "product", "city", "state", "spendby")
 
 
-def load_clean_txns(lines: DataFrame, table: str, quarantine: str) -> DataFrame:
-    """Write one typed row per transaction id to ``table``, by month, and invalid lines to ``quarantine``.
+def checked_txns(lines: DataFrame) -> DataFrame:
+    """(file, line_no, line, valid, row): every line, with its typed transaction if it is valid.
 
-    Commas within double quotes don't separate fields. The first valid line of an id, by
-    file and line number, counts. Returns the table.
+    Commas within double quotes don't separate fields.
     """
     fields = F.transform(split_quoted("line"), lambda f: F.trim(f))
     split = lines.select("file", "line_no", "line", F.explode(F.array(fields)).alias("f"))
@@ -195,10 +194,33 @@ def load_clean_txns(lines: DataFrame, table: str, quarantine: str) -> DataFrame:
     )
     typed = [text[0].try_cast("bigint"), date, text[2], text[3].try_cast("decimal(10,2)"), *text[4:7], F.upper(text[7]), F.upper(text[8])]
     named = [F.when(c != "", c).alias(n) if i > 3 else c.alias(n) for i, (c, n) in enumerate(zip(typed, CLEAN_COLUMNS))]
-    checked = split.select("file", "line_no", "line", F.coalesce(valid, F.lit(False)).alias("valid"), F.struct(*named).alias("row"))
+    return split.select("file", "line_no", "line", F.coalesce(valid, F.lit(False)).alias("valid"), F.struct(*named).alias("row"))
+
+
+def first_txns(checked: DataFrame) -> DataFrame:
+    """(file, row): the first valid line of each transaction id, by file and line number."""
+    best = F.min_by(F.struct("file", "row"), F.struct("file", "line_no")).alias("t")
+    return checked.where("valid").groupBy(F.col("row.txnid").alias("txnid")).agg(best).select("t.*")
+
+
+def write_by_month(txns: DataFrame, table: str, mode: str = "errorifexists") -> None:
+    """Write ``txns`` partitioned by month, in as many files a month as its size asks for.
+
+    Rebalancing splits a large month over tasks and puts small ones together. Months
+    without rows in ``txns`` stay as they are when appending.
+    """
+    dated = txns.withColumn("month", F.date_format("txndate", "yyyy-MM"))
+    dated.hint("rebalance", "month").write.mode(mode).partitionBy("month").parquet(table)
+
+
+def load_clean_txns(lines: DataFrame, table: str, quarantine: str) -> DataFrame:
+    """Write one typed row per transaction id to ``table``, by month, and invalid lines to ``quarantine``.
+
+    The first valid line of an id counts. Returns the table.
+    """
+    checked = checked_txns(lines)
     write_parquet(checked.where(~F.col("valid")).select("file", "line_no", "line"), quarantine)
-    first = checked.where("valid").groupBy("row.txnid").agg(F.min_by("row", F.struct("file", "line_no")).alias("row")).select("row.*")
-    first.withColumn("month", F.date_format("txndate", "yyyy-MM")).repartition("month", F.pmod("txnid", F.lit(16))).write.partitionBy("month").parquet(table)
+    write_by_month(first_txns(checked).select("row.*"), table)
     return lines.sparkSession.read.parquet(table).select(*CLEAN_COLUMNS)
 
 

@@ -19,6 +19,13 @@ def read_csv_all_strings(spark: SparkSession, path: str, names: Sequence[str], s
     return spark.read.csv(path, schema=schema, sep=sep, header=False, escape='"', multiLine=True)
 
 
+def _with_numbers(texts: DataFrame, inferred: DataFrame) -> DataFrame:
+    """``texts`` with the columns that ``inferred`` found to be numeric as int or double, by position."""
+    kinds = ["int" if kind == "int" else "double" if kind in ("bigint", "double") or kind.startswith("decimal") else None for _, kind in inferred.dtypes]
+    named = [(F.col(f"`{n}`"), n, kind) for n, kind in zip(texts.columns, kinds)]
+    return texts.select(*[F.trim(c).cast(kind).alias(n) if kind else c for c, n, kind in named])
+
+
 def read_csv_inferred(spark: SparkSession, path: str, names: Sequence[str], sep: str = ",") -> DataFrame:
     """Headerless CSV whose columns are int, double or text as the data allow, named in order.
 
@@ -26,12 +33,12 @@ def read_csv_inferred(spark: SparkSession, path: str, names: Sequence[str], sep:
     text as written. Inference costs an extra pass over the input; give a schema in
     production where one is known.
     """
-    inferred = spark.read.csv(path, sep=sep, header=False, inferSchema=True, escape='"', multiLine=True).dtypes
-    texts = read_csv_all_strings(spark, path, names, sep)
-    numeric = {n: "int" if kind == "int" else "double" for n, (_, kind) in zip(names, inferred) if kind in ("int", "bigint", "double") or kind.startswith("decimal")}
-    return texts.select(*[F.trim(n).cast(numeric[n]).alias(n) if n in numeric else F.col(n) for n in names])
+    inferred = spark.read.csv(path, sep=sep, header=False, inferSchema=True, escape='"', multiLine=True)
+    return _with_numbers(read_csv_all_strings(spark, path, names, sep), inferred)
 
 
 def read_csv_with_header(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
-    """CSV whose first line names the columns (spaces allowed); types inferred."""
-    return spark.read.csv(path, sep=sep, header=True, inferSchema=True)
+    """CSV whose first line names the columns (spaces allowed); values and types as in ``read_csv_inferred``."""
+    inferred = spark.read.csv(path, sep=sep, header=True, inferSchema=True, escape='"', multiLine=True)
+    schema = StructType([StructField(n, StringType()) for n in inferred.columns])
+    return _with_numbers(spark.read.csv(path, schema=schema, sep=sep, header=True, escape='"', multiLine=True), inferred)

@@ -7,7 +7,7 @@ import pytest
 
 from rowsmith.plans import cells as cells_plans
 from rowsmith.plans import customers, incidents, insurance, sales, transactions
-from rowsmith.sources.csv import read_csv_inferred
+from rowsmith.sources.csv import read_csv_inferred, read_csv_with_header
 
 LINE = "file string, line_no bigint, line string"
 
@@ -96,6 +96,22 @@ def test_any_function_of_one_value_fills_a_column(spark):
     assert got.columns == ["n", "kept", "text"] and [r.text for r in got.collect()] == ["<1>", "none"]
 
 
+def test_functions_see_values_as_they_are(spark):
+    big = 2**53 + 1
+    whole = spark.createDataFrame([(big,), (None,), (3,)], "n long").coalesce(1)
+    assert [r.text for r in sales.with_function(whole, repr, "n", "text").collect()] == [str(big), "None", "3"]
+    real = spark.createDataFrame([(float("nan"),), (None,), (50000.0,)], "n double").coalesce(1)
+    assert [r.c for r in sales.with_function(real, sales.class_of_value, "n", "c").collect()] == ["Below Average", None, "Above Average"]
+
+
+def test_csv_with_header_keeps_quotes_and_line_breaks(spark, scratch):
+    kept = [('12" disc, red', 2012, 1.5), ("two\nlines", 2013, None), ("back\\slash", 2014, 2.0), ("2024-01-02", None, 3.0)]
+    spark.createDataFrame(kept, "`product name` string, sale_year int, revenue double").write.csv(f"{scratch}/s", header=True, escape='"')
+    df = read_csv_with_header(spark, f"{scratch}/s")
+    assert df.dtypes == [("product name", "string"), ("sale_year", "int"), ("revenue", "double")]
+    assert sorted(rows(df)) == sorted(kept)
+
+
 def test_inferred_csv_types_are_int_double_or_text(spark, scratch):
     with open(f"{scratch}/x.csv", "w") as f:
         f.write("1,3000000000,2024-01-02,1.5,true\n2,7,2024-01-03,,false\n")

@@ -5,7 +5,7 @@ The odd tables hold nulls, repeated rows and repeated keys in every table.
 
 import pytest
 
-from rowsmith.plans import cells, course_logs, customers, incidents, insurance, sales, transactions
+from rowsmith.plans import cells, course_logs, customers, deliveries, events, incidents, insurance, sales, shoppers, transactions, visitors
 from tests.compare import duck, normalise
 from tests.conftest import tables_in
 
@@ -86,6 +86,14 @@ CASES = [
     (cells.txn_json_messages, cells.TXN_JSON_MESSAGES_SQL),
     (cells.txn_key_lookup_batch, cells.TXN_KEY_LOOKUP_BATCH_SQL),
     (cells.enriched_txn_by_payment, cells.ENRICHED_TXN_BY_PAYMENT_SQL),
+    (cells.txn_record_history, cells.TXN_RECORD_HISTORY_SQL),
+    (cells.txn_lookup_as_of, cells.TXN_LOOKUP_AS_OF_SQL),
+    (deliveries.txn_incremental_load, deliveries.TXN_INCREMENTAL_LOAD_SQL),
+    (events.user_sessions, events.USER_SESSIONS_SQL),
+    (events.event_funnel, events.EVENT_FUNNEL_SQL),
+    (incidents.incident_hot_spots, incidents.INCIDENT_HOT_SPOTS_SQL),
+    (shoppers.products_bought_together, shoppers.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (shoppers.customer_rfm_scores, shoppers.CUSTOMER_RFM_SCORES_SQL),
     (course_logs.course_tokens, course_logs.COURSE_TOKENS_SQL),
     (course_logs.course_word_count, course_logs.COURSE_WORD_COUNT_SQL),
     (course_logs.top_words_per_dir, course_logs.TOP_WORDS_PER_DIR_SQL),
@@ -167,6 +175,26 @@ def test_approx_distinct_within_bound(spark, data_root):
         assert abs(got[state][1] - distinct) <= (1 if distinct < 20 else 0.05 * distinct)
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_distinct_customers_of_periods_within_bound(spark, data_root, scale):
+    tables = tables_in(data_root, scale)
+    got = {(r.first_day, r.last_day): (r.n_lines, r.est_customers) for r in visitors.distinct_customers_by_period(spark, tables).collect()}
+    exact = {(a, b): (n, c) for a, b, n, c in duck(tables).sql(visitors.DISTINCT_CUSTOMERS_BY_PERIOD_SQL).fetchall()}
+    assert got.keys() == exact.keys() and got
+    for period, (n, customers) in exact.items():
+        assert got[period][0] == n
+        assert abs(got[period][1] - customers) <= (1 if customers < 20 else 0.05 * customers)
+
+
+def test_periods_may_be_long_empty_or_reversed(spark, data_root):
+    summaries = visitors.daily_summaries(spark.read.parquet(f"{data_root}/sf0.01/txn_lines.parquet"))
+    asked = [("2023-01-01", "2024-12-31"), ("2023-01-01", "2024-12-31"), ("1999-01-01", "1999-02-01"), ("2024-01-02", "2024-01-01")]
+    periods = spark.createDataFrame(asked, "a string, b string").selectExpr("CAST(a AS date) AS first_day", "CAST(b AS date) AS last_day")
+    got = {str(r.last_day): (r.n_lines, r.est_customers) for r in visitors.distinct_in_periods(summaries, periods).collect()}
+    assert len(got) == 3 and got["1999-02-01"] == got["2024-01-01"] == (0, 0)
+    assert got["2024-12-31"][0] == summaries.agg({"n_lines": "sum"}).first()[0]
+
+
 def test_approx_median_within_rank_bound(spark, data_root):
     tables = f"{data_root}/sf0.01"
     got = {r.category: (r.n, r.approx_median) for r in transactions.approx_amount_median_by_category(spark, tables).collect()}
