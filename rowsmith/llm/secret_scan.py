@@ -19,6 +19,7 @@ from rowsmith.sources.tables import read_table
 
 GAP = "\0"  # in an expanded expression: anything may stand here
 MAX_ALTERNATIVES = 64
+BLOCK = 256
 
 
 @dataclass(frozen=True)
@@ -116,7 +117,11 @@ def candidates(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def rule_spans(text: Column, rule: Rule, order: int) -> Column:
-    """Array of (start, order, kind, end) of the rule's matches, in code points."""
+    """Array of (start, order, kind, end) of the rule's matches, in code points.
+
+    Matches are added up in blocks, so that a text with very many of them doesn't copy the
+    whole array for each.
+    """
     span = "struct<start:bigint,order:int,kind:string,end:bigint>"
     found = F.regexp_extract_all(text, F.lit(rule.regex), 0)
     steps = F.arrays_zip(F.slice(F.split(text, rule.regex, -1), F.lit(1), F.size(found)).alias("gap"), found.alias("hit"))
@@ -129,8 +134,19 @@ def rule_spans(text: Column, rule: Rule, order: int) -> Column:
             here = F.when(F.length(F.regexp_extract(x["hit"], rule.regex, 2)) >= rule.min_value, here).otherwise(F.array().cast(f"array<{span}>"))
         return F.struct(end.alias("at"), F.concat(done["spans"], here).alias("spans"))
 
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(f"array<{span}>").alias("spans"))
-    return F.when(text.rlike(rule.regex), F.aggregate(steps, start, add)["spans"]).otherwise(F.array().cast(f"array<{span}>"))
+    def add_block(done: Column, block: Column) -> Column:
+        own = F.aggregate(block, F.struct(done["at"].alias("at"), none.alias("spans")), add)
+        return F.struct(own["at"].alias("at"), F.concat(done["spans"], own["spans"]).alias("spans"))
+
+    none = F.array().cast(f"array<{span}>")
+    start = F.struct(F.lit(0).cast("bigint").alias("at"), none.alias("spans"))
+
+    def total(own: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(1), F.greatest(F.size(own), F.lit(1)), F.lit(BLOCK)), lambda i: F.slice(own, i, BLOCK))
+        return F.aggregate(blocks, start, add_block)["spans"]
+
+    # As the one element of an array, the steps are found once and not again for each block.
+    return F.when(text.rlike(rule.regex), F.transform(F.array(steps), total)[0]).otherwise(none)
 
 
 def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
