@@ -5,7 +5,7 @@ The odd tables hold nulls, repeated rows and repeated keys in every table.
 
 import pytest
 
-from rowsmith.plans import cells, course_logs, customers, deliveries, events, incidents, insurance, sales, shoppers, transactions, visitors
+from rowsmith.plans import cells, course_logs, customers, deliveries, events, incidents, insurance, matches, sales, shoppers, transactions, visitors
 from tests.compare import duck, normalise
 from tests.conftest import tables_in
 
@@ -89,6 +89,7 @@ CASES = [
     (cells.txn_record_history, cells.TXN_RECORD_HISTORY_SQL),
     (cells.txn_lookup_as_of, cells.TXN_LOOKUP_AS_OF_SQL),
     (deliveries.txn_incremental_load, deliveries.TXN_INCREMENTAL_LOAD_SQL),
+    (matches.customer_matches, matches.CUSTOMER_MATCHES_SQL),
     (events.user_sessions, events.USER_SESSIONS_SQL),
     (events.event_funnel, events.EVENT_FUNNEL_SQL),
     (incidents.incident_hot_spots, incidents.INCIDENT_HOT_SPOTS_SQL),
