@@ -13,6 +13,7 @@ task packs the pieces of its own partition in bounded batches.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -23,6 +24,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from rowsmith.sources.tables import read_table
 
@@ -33,40 +35,58 @@ OUTPUT_DOCS = 500
 CACHED_WORDS = 1_000_000
 VOCABULARY = "word_bpe_49k.json"
 
+# The vocabulary's own splitting rule, for lower-cased text of ASCII characters and Latin-1 letters.
+RUNS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\t-\r a-z0-9ß-öø-ÿ]+").findall
+PLAIN = re.compile(r"[\t-\r -~À-ÖØ-öø-ÿ]*").fullmatch
+
+
+def is_plain(text: str) -> bool:
+    """Whether ``RUNS`` finds the runs of ``text``: no other characters and no marker such as <|endoftext|>."""
+    return PLAIN(text) is not None and "<|" not in text
+
+
+class Runs(dict):
+    """Token ids of each run of letters, digits or signs met so far, as little-endian bytes."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.merge = tokenizer.model.tokenize
+        self.spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+
+    def __missing__(self, run: str) -> bytes:
+        spelling = run if run.isascii() else self.spell(run)[0][0]
+        ids = self[run] = b"".join([t.id.to_bytes(4, "little") for t in self.merge(spelling)])
+        return ids
+
 
 class WordTokenizer:
-    """Token ids of whole texts, remembered by blank-separated chunk.
+    """Token ids of whole texts, each word being tokenised once.
 
-    The vocabulary's rules never join characters across white space, so a text's
-    ids are those of its chunks in order. Ids are kept as little-endian bytes.
+    The vocabulary's rules keep runs of letters, single digits and runs of signs apart,
+    so a text's ids are those of its runs in order. Texts with characters beyond Latin-1
+    letters are cut at blanks only, and the full rules decide about such chunks.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {}
-
-    def _ids(self, word: str) -> bytes:
-        return np.array([t.id for t in self.tokenizer.model.tokenize(word)], "<u4").tobytes()
-
-    def _learn(self, chunks: set[str]) -> None:
-        known, other = self.known, []
-        for c in chunks:
-            if c.isascii() and c.isalpha():  # one word: the merges alone decide
-                known[c] = self._ids(c.lower())
-            elif c[-1:] in (",", ".") and c.isascii() and c[:-1].isalpha():
-                known[c] = (known.get(c[:-1]) or self._ids(c[:-1].lower())) + self._ids(c[-1])
-            else:
-                other.append(c)
-        for c, found in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
-            known[c] = np.array(found.ids, "<u4").tobytes()
+        self.forget()
+
+    def forget(self) -> None:
+        self.runs, self.chunks = Runs(self.tokenizer), {}
+
+    def _chunk(self, chunk: str) -> bytes:
+        ids = self.chunks.get(chunk)
+        if ids is None:
+            ids = self.chunks[chunk] = self._plain(chunk) if is_plain(chunk) else np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
+        return ids
+
+    def _plain(self, text: str) -> bytes:
+        return b"".join(map(self.runs.__getitem__, RUNS(text.lower())))
 
     def encode(self, text: str) -> bytes:
-        chunks = text.replace("\n", " ").split(" ")
-        if len(self.known) > CACHED_WORDS:
-            self.known = {}
-        if new := {c for c in chunks if c not in self.known}:
-            self._learn(new)
-        return b"".join(map(self.known.__getitem__, chunks))
+        if len(self.runs) + len(self.chunks) > CACHED_WORDS:
+            self.forget()
+        return self._plain(text) if is_plain(text) else b"".join(map(self._chunk, text.replace("\n", " ").split(" ")))
 
 
 def fill(counts: dict[int, int], capacity: int) -> dict[int, int]:
