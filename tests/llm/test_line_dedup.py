@@ -42,3 +42,8 @@ def test_one_document_may_keep_each_common_line(documents):
     texts = Counter(r.text for r in drop_common_lines(copies, keep_one=True).collect())
     assert sum(n for t, n in texts.items() if "first" in t) == 1 and sum(n for t, n in texts.items() if "second" in t) == 1
     assert drop_common_lines(copies.limit(0)).count() == 0
+
+
+def test_texts_with_very_many_common_lines(spark, tables):
+    rows = [(i, "\n".join(f"shared {j}" if j % 3 else f"own {i} {j}" for j in range(100_000))) for i in range(10)]
+    assert sorted(map(tuple, document_lines(spark, tables(rows)).collect())) == sorted(expected(rows))
