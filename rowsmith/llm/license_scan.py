@@ -1,10 +1,10 @@
 """Recognise licence texts and notices by a positional index of their rare words.
 
-Licence templates are posted as (word, template, place). A document's licence words
-are looked up there, rarest in the corpus first: a template comes into question only
-where its own highest-IDF word stands. Postings that agree on where the template
-would begin are intersected, and a place counts if the template's mandatory phrase is
-complete. Function words are not posted, but they keep their places.
+Each licence template is posted under the word of its mandatory phrase that is rarest
+in the corpus (highest IDF), with the place of that word. Only those words of a document
+are looked up. A posting says where the template would begin; it counts if every word of
+the mandatory phrase stands at its place there. As no phrase can be there without its
+rarest word, none is missed.
 """
 
 from __future__ import annotations
@@ -13,15 +13,14 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from rowsmith.llm.stored import stored
 from rowsmith.llm.text import ascii_lower
 from rowsmith.sources.tables import read_table
 
 # Runs of ASCII letters and digits and of all characters beyond ASCII, in lower-cased text.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-FUNCTION_WORDS = frozenset("a and any by for in is of or the this to with".split())
+PLACES = "array<struct<template:int,start:int,score:double>>"
 
 
 @dataclass(frozen=True)
@@ -33,16 +32,11 @@ class Template:
     phrase: str = ""
 
     @property
-    def postings(self) -> dict[int, str]:
-        every = self.phrase == ""
-        return {i: w for i, w in enumerate(self.words.split()) if every or w not in FUNCTION_WORDS}
-
-    @property
-    def mandatory(self) -> int:
-        """Bit mask of the places of the mandatory phrase."""
+    def mandatory(self) -> range:
+        """Places of the mandatory phrase among the words."""
         words, phrase = self.words.split(), (self.phrase or self.words).split()
         at = next(i for i in range(len(words)) if words[i : i + len(phrase)] == phrase)
-        return sum(1 << i for i in self.postings if at <= i < at + len(phrase))
+        return range(at, at + len(phrase))
 
 
 NAMES = (
@@ -65,19 +59,34 @@ TEMPLATES = NAMES + (
 )
 
 
-def licence_words(docs: DataFrame, templates: Sequence[Template]) -> DataFrame:
-    """``docs`` without its text, with ``n_words`` and ``hits``: (pos, word) of every posted word."""
-    posted = sorted({w for t in templates for w in t.postings.values()})
-    words = F.regexp_extract_all(ascii_lower(F.coalesce("text", F.lit(""))), F.lit(WORD), 0)
-    hits = F.filter(F.transform("_words", lambda w, i: F.struct(i.alias("pos"), w.alias("word"))), lambda x: x["word"].isin(posted))
-    return docs.withColumn("_key", F.xxhash64("doc_id", "text")).withColumn("_words", words).withColumns({"n_words": F.size("_words").cast("long"), "hits": hits}).drop("_words", "text")
+def words_of(text: Column) -> Column:
+    """The lower-cased words of ``text``; none for null."""
+    return F.regexp_extract_all(ascii_lower(F.coalesce(text, F.lit(""))), F.lit(WORD), 0)
+
+
+def inverse_frequencies(docs: DataFrame, words: set[str]) -> dict[str, float]:
+    """IDF over all documents of those ``words`` that occur in any."""
+    wanted = F.array(*map(F.lit, sorted(words)))
+    held = docs.select(F.explode(F.array_append(F.array_intersect(wanted, words_of(F.col("text"))), "")).alias("word"))
+    counts = {r["word"]: r["count"] for r in held.groupBy("word").count().collect()}
+    n = counts.pop("", 0)  # every document has the empty word once
+    return {w: math.log(1 + n / c) for w, c in counts.items()}
 
 
-def inverse_frequencies(hits: DataFrame) -> dict[str, float]:
-    """IDF of each posted word over all documents."""
-    n = hits.count()
-    rows = hits.select(F.explode(F.array_distinct("hits.word")).alias("word")).groupBy("word").count().collect()
-    return {r["word"]: math.log(1 + n / r["count"]) for r in rows}
+def rare_word_index(templates: Sequence[Template], idf: dict[str, float]) -> list[tuple]:
+    """Postings (word, template, place, first, phrase, words, shares), one for each template that can occur.
+
+    ``place`` is that of the rarest word; the mandatory ``phrase`` begins at place ``first``.
+    ``shares`` are the parts that the ``words`` have in the sum of their IDFs.
+    """
+    postings = []
+    for n, t in enumerate(templates):
+        words, must = t.words.split(), t.mandatory
+        if all(words[i] in idf for i in must):
+            weights = [idf.get(w, 0.0) for w in words]
+            rarest = max(must, key=weights.__getitem__)
+            postings.append((words[rarest], n, rarest, must.start, words[must.start : must.stop], words, [w / sum(weights) for w in weights]))
+    return postings
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) -> DataFrame:
@@ -86,44 +95,45 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     ``places`` holds (template, start, score) for every place where a template's
     mandatory phrase stands: its number in ``templates``, the word (from 0) where the
     template begins, and the IDF-weighted share of its words that are there. It is
-    null for a document without any; null text has no words. A template may begin
-    before the document does, if its phrase comes later.
+    empty for a document without any; null text has no words. A template may begin
+    before the document does, if its phrase comes later. Columns of ``docs`` named
+    ``n_words`` or ``places`` are replaced.
     """
-    hits = stored(licence_words(docs, templates), "licence-words")
-    idf = inverse_frequencies(hits)
-    postings = []
-    for n, t in enumerate(templates):
-        own = t.postings
-        if not all(w in idf for i, w in own.items() if t.mandatory >> i & 1):
-            continue  # a word of its mandatory phrase is in no document
-        weight = {i: idf.get(w, 0.0) for i, w in own.items()}
-        rarest = max((i for i in own if t.mandatory >> i & 1), key=weight.__getitem__)
-        postings += [(w, n, i, 1 << i, weight[i] / sum(weight.values()), i == rarest, t.mandatory) for i, w in own.items()]
-    index = docs.sparkSession.createDataFrame(postings, "word string, template int, place int, bit long, share double, rarest boolean, mandatory long")
-    places = (
-        hits.select("_key", F.explode(F.array_distinct("hits")).alias("hit"))
-        .select("_key", "hit.*")
-        .join(F.broadcast(index), "word")  # a row for each word of each template
-        .groupBy("_key", "template", (F.col("pos") - F.col("place")).alias("start"), "mandatory")
-        .agg(F.bit_or("bit").alias("found"), F.bool_or("rarest").alias("reached"), F.collect_set(F.struct("place", "share")).alias("shares"))
-        .filter("reached AND (found & mandatory) = mandatory")
-        .withColumn("score", F.least(F.lit(1.0), F.aggregate("shares", F.lit(0.0), lambda a, x: a + x["share"])))
-        .groupBy("_key")
-        .agg(F.sort_array(F.collect_list(F.struct("template", "start", "score"))).alias("places"))
-    )
-    return hits.drop("hits").join(places, "_key", "left").drop("_key")
+    idf = inverse_frequencies(docs, {w for t in templates for w in t.words.split()})
+    postings = rare_word_index(templates, idf)
+    found = docs.withColumn("_words", words_of(F.col("text"))).withColumn("n_words", F.size("_words").cast("long"))
+    if not postings:
+        return found.withColumn("places", F.array().cast(PLACES)).drop("_words", "text")
+    index = F.array(*[F.struct(*[F.lit(v).alias(name) for name, v in zip(("word", "template", "place", "first", "phrase", "words", "shares"), p)]) for p in postings])
+    rare = sorted({p[0] for p in postings})
+
+    def stands(words: Column, start: Column) -> Column:
+        """For each of ``words``, whether the document has it at its place from ``start`` on."""
+        return F.transform(words, lambda w, i: F.get("_words", start + i).eqNullSafe(w))
+
+    def score(posting: Column, start: Column) -> Column:
+        shares = F.zip_with(stands(posting["words"], start), posting["shares"], lambda there, share: F.when(there, share).otherwise(0.0))
+        return F.least(F.lit(1.0), F.aggregate(shares, F.lit(0.0), lambda a, x: a + x))
+
+    def begun(hit: Column) -> Column:
+        """The templates that stand around a rare word of the document."""
+        start = lambda p: hit["pos"] - p["place"]
+        there = F.filter(index, lambda p: (p["word"] == hit["word"]) & F.forall(stands(p["phrase"], start(p) + p["first"]), lambda x: x))
+        return F.transform(there, lambda p: F.struct(p["template"].alias("template"), start(p).alias("start"), score(p, start(p)).alias("score")))
+
+    hits = F.filter(F.transform("_words", lambda w, i: F.struct(i.alias("pos"), w.alias("word"))), lambda x: x["word"].isin(rare))
+    return found.withColumn("places", F.array_sort(F.flatten(F.transform(hits, begun))).cast(PLACES)).drop("_words", "text")
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its licences, and where the three commonest ones are named."""
     found = scan_licenses(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
-    places = F.coalesce("places", F.array().cast("array<struct<template:int,start:int,score:double>>"))
     labels = F.array(*[F.lit(t.label) for t in TEMPLATES])
 
     def joined(chosen):
         return F.array_join(F.array_sort(F.array_distinct(F.transform(chosen, lambda p: F.get(labels, p["template"])))), ",")
 
-    named = F.filter(places, lambda p: p["template"] < len(NAMES))
+    named = F.filter("places", lambda p: p["template"] < len(NAMES))
     starts = F.transform(named, lambda p: p["start"].cast("long"))
     return found.select(
         "doc_id",
@@ -132,6 +142,6 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.array_min(starts).alias("first_word"),
         F.array_max(starts).alias("last_word"),
         joined(named).alias("base_labels"),
-        joined(places).alias("labels"),
-        F.coalesce(F.array_max(F.transform(places, lambda p: p["score"])), F.lit(0.0)).alias("score"),
+        joined(F.col("places")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("places", lambda p: p["score"])), F.lit(0.0)).alias("score"),
     )
