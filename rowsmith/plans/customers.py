@@ -198,6 +198,31 @@ def mixed_layout_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tagged_c.unionByName(tagged_s, allowMissingColumns=True).select(*MIXED_COLUMNS)
 
 
+def agreed_customers(rows: DataFrame) -> DataFrame:
+    """One record per customer id: in each column the value that most of its ``rows`` have, and their number.
+
+    Of equally frequent values the smallest counts. Empty values and ages that aren't
+    whole numbers in 32-bit range have no say. Equal values are counted before the
+    shuffle, so an id with very many rows is no burden.
+    """
+    said = rows.select(*[F.trim(c).alias(c) for c in CUSTOMER_COLUMNS]).where("custid <> ''")
+    age = F.when(F.col("custage").rlike(r"^[0-9]+\z"), F.col("custage").try_cast("int"))
+    texts = ("custfname", "custlname", "custprofession")
+    no_age, no_text = F.lit(None).cast("int").alias("age"), F.lit(None).cast("string").alias("text")
+    facts = [F.struct(F.lit(c).alias("about"), no_age, F.col(c).alias("text")) for c in texts]
+    facts += [F.struct(F.lit("custage").alias("about"), age.alias("age"), no_text), F.struct(F.lit("row").alias("about"), no_age, no_text)]
+    votes = said.select("custid", F.inline(F.array(*facts))).where("about = 'row' OR age IS NOT NULL OR text <> ''").groupBy("custid", "about", "age", "text").agg(F.count(F.lit(1)).alias("n"))
+    best = [F.min(F.when(F.col("about") == c, F.struct(-F.col("n"), "age", "text"))).alias(c) for c in CUSTOMER_COLUMNS[1:]]
+    agreed = votes.groupBy("custid").agg(*best, F.max(F.when(F.col("about") == "row", F.col("n"))).alias("n_rows"))
+    return agreed.select("custid", *[F.col(c)["age" if c == "custage" else "text"].alias(c) for c in CUSTOMER_COLUMNS[1:]], "n_rows")
+
+
+def customer_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One agreed record per customer id from the customer CSV and the mixed file."""
+    customers, _ = route_mixed_lines(read_lines(spark, tables_dir, "cust_state_lines"))
+    return agreed_customers(_custs(spark, tables_dir).select(*CUSTOMER_COLUMNS).union(customers.select(*CUSTOMER_COLUMNS)))
+
+
 # ---- DuckDB expected-result SQL ----
 
 _AGE = decimal_of("custage")
@@ -245,3 +270,20 @@ CUSTS_FIRST_10_SQL = (
 TYPED_CUSTOMER_REJECTS_SQL = (
     f"SELECT * FROM custs WHERE {whole_of('custid')} IS NULL OR {whole_of('custage')} IS NULL"
 )
+
+
+def _commonest(column: str) -> str:
+    return (
+        f"LEFT JOIN (SELECT custid, {column} FROM r WHERE {column} IS NOT NULL GROUP BY 1, 2 "
+        f"QUALIFY row_number() OVER (PARTITION BY custid ORDER BY count(*) DESC, {column}) = 1) USING (custid) "
+    )
+
+
+CUSTOMER_MASTER_SQL = (
+    f"WITH s AS (SELECT {', '.join(CUSTOMER_COLUMNS)} FROM custs UNION ALL SELECT f[1], f[2], f[3], f[4], f[5] FROM (SELECT {FIELDS} AS f FROM cust_state_lines) WHERE len(f) = 5), "
+    "r AS (SELECT trim(custid, ' ') AS custid, nullif(trim(custfname, ' '), '') AS custfname, nullif(trim(custlname, ' '), '') AS custlname, "
+    "CASE WHEN regexp_full_match(trim(custage, ' '), '[0-9]+') THEN TRY_CAST(trim(custage, ' ') AS INTEGER) END AS custage, "
+    "nullif(trim(custprofession, ' '), '') AS custprofession FROM s WHERE trim(custid, ' ') <> '') "
+    "SELECT custid, custfname, custlname, custage, custprofession, n FROM (SELECT custid, count(*) AS n FROM r GROUP BY 1) "
+    + "".join(_commonest(c) for c in CUSTOMER_COLUMNS[1:])
+)

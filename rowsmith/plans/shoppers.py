@@ -96,6 +96,28 @@ def customer_rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rfm_scores(purchases(read_lines(spark, tables_dir, "txn_lines")))
 
 
+def cohort_activity(lines: DataFrame) -> DataFrame:
+    """(cohort, month, n_customers, n_active): customers by the month they first bought in, and how many bought in each month since.
+
+    Months are given by their first day and run to the latest one of all lines, with zeros
+    for those in which nobody of a cohort bought.
+    """
+    split = split_lines(lines, keep_trailing=True).where(F.col("nfields") >= 9)
+    bought = split.select(F.trim(field("fields", 2)).alias("custid"), F.trunc(txn_date(field("fields", 1)), "month").alias("month"))
+    months = bought.where("custid <> '' AND month IS NOT NULL").groupBy("custid").agg(F.collect_set("month").alias("months"))
+    own = months.select(F.array_min("months").alias("cohort"), F.explode("months").alias("month"))
+    active = written(own.groupBy("cohort", "month").agg(F.count(F.lit(1)).alias("n_active")), "cohort_months")
+    sizes = active.where("cohort = month").select("cohort", F.col("n_active").alias("n_customers"))
+    until = sizes.withColumn("latest", active.agg(F.max("month")).scalar())
+    grid = until.select("cohort", "n_customers", F.explode(F.sequence("cohort", "latest", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    return grid.join(active, ["cohort", "month"], "left").select("cohort", "month", "n_customers", F.coalesce("n_active", F.lit(0).cast("bigint")).alias("n_active"))
+
+
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the customers who first bought in a month, how many bought again in each later month."""
+    return cohort_activity(read_lines(spark, tables_dir, "txn_lines"))
+
+
 # ---- DuckDB expected-result SQL ----
 
 PRODUCTS_BOUGHT_TOGETHER_SQL = (
@@ -113,3 +135,10 @@ CUSTOMER_RFM_SCORES_SQL = (
     + ", ".join(f"(1 + 5 * (rank() OVER (ORDER BY {v}) - 1) // count(*) OVER ())::INTEGER" for v in ("last_date", "n", "total"))
     + " FROM c"
 )
+CUSTOMER_RETENTION_SQL = (
+    f"WITH l AS (SELECT trim(f[3], ' ') AS c, date_trunc('month', {date_of('f[2]')})::DATE AS m FROM (SELECT string_split(line, ',') AS f FROM txn_lines) WHERE len(f) >= 9), "
+    "t AS (SELECT DISTINCT c, m FROM l WHERE c <> '' AND m IS NOT NULL), g AS (SELECT c, min(m) AS cohort FROM t GROUP BY c), "
+    "a AS (SELECT cohort, m, count(*) AS n FROM t JOIN g USING (c) GROUP BY 1, 2), "
+    "r AS (SELECT cohort, n, unnest(generate_series(cohort, (SELECT max(m) FROM t), INTERVAL 1 MONTH))::DATE AS m FROM a WHERE cohort = m) "
+    "SELECT r.cohort, r.m, r.n, coalesce(a.n, 0) FROM r LEFT JOIN a ON a.cohort = r.cohort AND a.m = r.m"
+)

@@ -5,11 +5,14 @@ The odd tables hold nulls, repeated rows and repeated keys in every table.
 
 import pytest
 
-from rowsmith.plans import cells, course_logs, customers, deliveries, events, incidents, insurance, matches, sales, shoppers, transactions, visitors
+from rowsmith.plans import cells, course_logs, customers, deliveries, events, incidents, insurance, matches, sales, shoppers, streams, transactions, visitors
 from tests.compare import duck, normalise
 from tests.conftest import tables_in
 
 CASES = [
+    (customers.customer_master, customers.CUSTOMER_MASTER_SQL),
+    (shoppers.customer_retention, shoppers.CUSTOMER_RETENTION_SQL),
+    (streams.click_to_purchase_stream, streams.CLICK_TO_PURCHASE_STREAM_SQL),
     (incidents.incidents_by_district, incidents.INCIDENTS_BY_DISTRICT_SQL),
     (incidents.topk_districts, incidents.TOPK_DISTRICTS_SQL),
     (incidents.topk_resolutions, incidents.TOPK_RESOLUTIONS_SQL),
