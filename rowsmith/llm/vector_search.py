@@ -23,7 +23,7 @@ from rowsmith.llm.vectors import by_length, is_finite, matrix
 from rowsmith.sources.tables import read_table
 
 SEGMENT_ROWS = 32_768
-QUERY_ROWS = 256
+QUERY_ROWS = 4096  # with 64 attributes, a block of queries is about as large as a segment's slices
 SCALE = 64
 TOP = 20
 
