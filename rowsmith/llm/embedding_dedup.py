@@ -3,8 +3,10 @@
 Each tree splits the vectors at the median of their projections on random directions.
 Vectors near a split go to both sides, so a close pair is rarely parted, and hardly
 ever by every tree. Vectors of each length have their own trees, fitted on a bounded
-sample of all lengths; all vectors go through them and are compared within their leaves. Links found there unite components, and
-within these every vector's links are counted.
+sample of all lengths; all vectors go through them. Leaves that still hold many vectors
+are split by trees of their own, so they don't grow with the table. Vectors are compared
+within their leaves. Links found there unite components, and within these every vector's
+links are counted.
 
 Equal vectors are one node. A leaf or a component with many nodes is compared in pairs
 of blocks, each a task of its own, and no pairs are ever written out.
@@ -12,6 +14,7 @@ of blocks, each a task of its own, and no pairs are ever written out.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,6 +31,7 @@ from rowsmith.sources.tables import read_table
 TREES = 4
 SAMPLE_ROWS = 20_000
 LEAF_SAMPLES = 128  # a leaf has about this share of the sample
+LEAF_ROWS = 1000  # leaves with more vectors are split further
 SPILL = 0.03  # distance from a split within which a unit vector goes to both sides
 
 
@@ -42,7 +46,7 @@ class Split:
 
 
 def grow(sample: np.ndarray, rng: np.random.Generator, leaf_samples: int = LEAF_SAMPLES) -> Split | int:
-    """A tree over unit vectors. A group that splits cannot part any more stays one leaf."""
+    """A tree over unit vectors. A group that splits can't part with less to compare stays one leaf."""
     leaves = 0
 
     def node(own: np.ndarray) -> Split | int:
@@ -53,7 +57,7 @@ def grow(sample: np.ndarray, rng: np.random.Generator, leaf_samples: int = LEAF_
             along = own @ direction
             at = float(np.median(along))
             below, above = own[along < at + SPILL], own[along >= at - SPILL]
-            if max(len(below), len(above)) < 0.85 * len(own):
+            if len(below) ** 2 + len(above) ** 2 < len(own) ** 2:  # fewer pairs to compare
                 return Split(direction, at, node(below), node(above))
         leaves += 1
         return leaves - 1
@@ -79,6 +83,41 @@ def unit(vectors) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def split_large_leaves(placed: DataFrame, nodes: DataFrame, leaf_rows: int = LEAF_ROWS, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+    """``placed`` (leaf, node) with every leaf of more than ``leaf_rows`` vectors split by a tree of its own.
+
+    A tree is fitted on about ``sample_rows`` vectors of its leaf, and the leaf's vectors go
+    through it in parts of about that size. This repeats until no large leaf can be
+    split; vectors too close to each other for that stay together.
+    """
+
+    def fit(key: tuple, members: pd.DataFrame) -> pd.DataFrame:
+        leaf, rows = key
+        wanted = max(min(LEAF_SAMPLES, leaf_rows // 2), leaf_rows * len(members) // (2 * rows))
+        tree = grow(unit(members["embedding"]), np.random.default_rng(abs(leaf)), wanted)
+        return pd.DataFrame({"leaf": [leaf], "rows": [rows], "tree": [pickle.dumps(tree)]})[: 0 if isinstance(tree, int) else 1]
+
+    def part(key: tuple, members: pd.DataFrame, trees: pd.DataFrame) -> pd.DataFrame:
+        found = [pd.DataFrame({"leaf": key[0], "side": side, "node": members["node"].to_numpy()[at]}) for tree in trees["tree"] if len(members) for side, at in leaves_of(pickle.loads(tree), unit(members["embedding"]))]
+        return pd.concat(found) if found else pd.DataFrame({"leaf": [], "side": [], "node": []}, dtype="int64")
+
+    settled = None
+    while True:
+        large = stored(placed.groupBy("leaf").agg(F.count("*").alias("rows")).filter(F.col("rows") > leaf_rows), "large-leaves")
+        if large.isEmpty():
+            break
+        members = placed.join(large, "leaf").withColumn("part", F.pmod(F.xxhash64("node", "leaf"), F.ceil(F.col("rows") / sample_rows)))
+        trees = stored(members.filter("part = 0").join(nodes.select("node", "embedding"), "node").groupBy("leaf", "rows").applyInPandas(fit, "leaf long, rows long, tree binary"), "leaf-trees")
+        rest = placed.join(trees.select("leaf"), "leaf", "left_anti").select("leaf", "node")
+        settled = rest if settled is None else settled.union(rest)
+        if trees.isEmpty():
+            return settled
+        own = members.join(trees.select("leaf"), "leaf").join(nodes.select("node", "embedding"), "node").groupBy("leaf", "part")
+        dealt = trees.select("leaf", "tree", F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("rows") / sample_rows) - 1)).alias("part")).groupBy("leaf", "part")
+        placed = stored(own.cogroup(dealt).applyInPandas(part, "leaf long, side long, node long").select(F.xxhash64("leaf", "side").alias("leaf"), "node"), "leaves")
+    return placed if settled is None else settled.union(placed)
+
+
 def embedding_duplicates(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     """Links between the rows of ``vectors`` (vec_id, embedding) whose cosine is ``cosine`` or more.
 
@@ -116,8 +155,8 @@ def embedding_duplicates(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
             near &= block[:, None] != block
         return pd.DataFrame({"node": members["node"], "links": near @ copies})
 
-    placed = in_blocks(stored(nodes.select("node", "embedding").mapInPandas(place, "leaf long, node long"), "leaves"), "leaf")
-    links = placed.join(nodes.select("node", "embedding"), "node").groupBy("leaf", "_one", "_two").applyInPandas(unite, "a long, b long")
+    placed = split_large_leaves(stored(nodes.select("node", "embedding").mapInPandas(place, "leaf long, node long"), "leaves"), nodes)
+    links = in_blocks(placed, "leaf").join(nodes.select("node", "embedding"), "node").groupBy("leaf", "_one", "_two").applyInPandas(unite, "a long, b long")
     groups = stored(connected_components(links), "groups")
     linked = in_blocks(groups, "component").join(nodes.select("node", "embedding", "copies"), "node")
     counts = linked.groupBy("component", "_one", "_two").applyInPandas(count, "node long, links long").groupBy("node").agg(F.sum("links").alias("links"))

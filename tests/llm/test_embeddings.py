@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from rowsmith.llm.embedding_dedup import embedding_groups
+from rowsmith.llm.embedding_dedup import embedding_groups, split_large_leaves
 from rowsmith.llm.vector_search import add_slices, embedding_neighbours
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
@@ -103,3 +103,17 @@ def test_adders_sum_bitmaps():
     want = sum(bits(b) << w for w, own in columns.items() for b in own)
     got = sum(bits(s) << w for w, s in enumerate(add_slices({w: list(own) for w, own in columns.items()})) if len(s))
     assert (got == want).all()
+
+
+def test_large_leaves_are_split_and_keep_close_pairs(spark):
+    rng = np.random.default_rng(6)
+    half = rng.normal(size=(3000, 64))
+    own = np.concatenate([half, half + rng.normal(size=half.shape) * 0.15, np.eye(64)[np.zeros(500, int)] + rng.normal(size=(500, 64)) * 0.001])
+    nodes = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(own)], "node long, embedding array<double>")
+    found = split_large_leaves(nodes.selectExpr("0L AS leaf", "node"), nodes, leaf_rows=400, sample_rows=1500).toPandas()
+    assert set(found["node"]) == set(range(6500))
+    leaves = found.groupby("node")["leaf"].agg(set)
+    sizes = found.groupby("leaf").size()
+    close = set(leaves[6000:].explode())  # the 500 nearly equal vectors can't be parted
+    assert sizes.drop(list(close)).max() <= 400
+    assert np.mean([bool(leaves[i] & leaves[i + 3000]) for i in range(3000)]) > 0.85
