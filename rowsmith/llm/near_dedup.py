Near duplicates (op4): compare the small cells as Arrow tables

Symptom: comparing the cells of possibly related documents took almost as much Python time as signing the texts.
Evidence: most cells hold about four documents, and a pandas frame was made of each one; on 0.51 GB the two stages took 44 and 15 task seconds.
Fix: both comparisons now get each cell as an Arrow table and return one; what they compare is unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 868 -> 617 s, shuffle 1.38 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 3.08 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 7328 -> 3473 s, shuffle 24.22 -> 24.22 GB, spill 0.00 -> 0.00 GB, read 30.93 -> 30.93 GB, longest task 100 -> 27 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 0.6 GB of input CPU 1025 -> 787 s, shuffle 1.41 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 1.36 GB, longest task 25 -> 14 s, peak JVM execution memory of a task 239 -> 239 MB.

@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -209,23 +210,26 @@ def links_apart(members: DataFrame, links: DataFrame, groups: DataFrame, classes
 
     The postings of one family of texts have mostly the same members, so they are merged
     into one cell, named after the member with the most links. Signatures then leave out
-    whoever can't have a link to another group, and full sets decide on the rest.
+    whoever can't have a link to another group, and full sets decide on the rest. Most
+    cells have a few members only, so they are passed as Arrow tables: making a pandas
+    frame of each would take longer than to compare them.
     """
 
-    def may_link(key: tuple, cell: pd.DataFrame) -> pd.DataFrame:
-        values = np.frombuffer(b"".join(cell["signature"]), np.uint32).reshape(-1, COORDINATES)
+    def may_link(cell: pa.Table) -> pa.Table:
+        values = np.frombuffer(b"".join(cell["signature"].to_pylist()), np.uint32).reshape(-1, COORDINATES)
         component, same = cell["component"].to_numpy(), np.zeros((len(cell), len(cell)), np.uint8)
         for own in values.T:
             same += own[:, None] == own
         some = ((same >= MATCHES) & (component[:, None] != component)).any(axis=1)
-        return cell.loc[some, ["cell", "node"]]
+        return cell.select(["cell", "node"]).filter(pa.array(some))
 
-    def unite(key: tuple, cell: pd.DataFrame) -> pd.DataFrame:
-        sets = [np.frombuffer(h, np.uint64) for h in cell["hashes"]]
+    def unite(cell: pa.Table) -> pa.Table:
+        sets = [np.frombuffer(h, np.uint64) for h in cell["hashes"].to_pylist()]
         both, size = common_shingles(sets), np.array([len(s) for s in sets])
         near = 100 * both >= percent * (size[:, None] + size - both)
         np.fill_diagonal(near, True)
-        return spanning_links(cell["node"].to_numpy(), near)
+        found = spanning_links(cell["node"].to_numpy(), near)
+        return pa.table({c: found[c].to_numpy() for c in ("a", "b")})
 
     def dealt(cells: DataFrame) -> DataFrame:
         return broadcast_if_small(stored(in_blocks(cells, "cell"), "blocks"), KEY_BYTES)
@@ -236,9 +240,9 @@ def links_apart(members: DataFrame, links: DataFrame, groups: DataFrame, classes
     met = stored(apart.join(best, "element").select("cell", F.col("set_id").alias("node"), "component").distinct(), "cells")
 
     signed = dealt(met).join(classes.select(F.col("set_id").alias("node"), "signature"), "node")
-    cells = stored(signed.groupBy("cell", "_one", "_two").applyInPandas(may_link, "cell long, node long").distinct(), "cells")
+    cells = stored(signed.groupBy("cell", "_one", "_two").applyInArrow(may_link, "cell long, node long").distinct(), "cells")
     full = full_sets(cells.select(F.col("node").alias("set_id")), classes, docs, words).withColumnRenamed("set_id", "node")
-    return dealt(cells).join(full, "node").groupBy("cell", "_one", "_two").applyInPandas(unite, "a long, b long")
+    return dealt(cells).join(full, "node").groupBy("cell", "_one", "_two").applyInArrow(unite, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

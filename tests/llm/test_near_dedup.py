@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from rowsmith.llm import near_dedup
 from rowsmith.llm.components import connected_components
 from rowsmith.llm.near_dedup import document_groups, near_duplicates
 
@@ -52,6 +53,18 @@ def test_large_families_lose_no_link(spark, tables):
     assert sorted(got) == sorted(expected(rows))
 
 
+def test_cells_are_compared_as_arrow_tables(documents, monkeypatch):
+    plans = []
+
+    def seen(links):
+        plans.append(links._jdf.queryExecution().toString())
+        return connected_components(links)
+
+    monkeypatch.setattr(near_dedup, "connected_components", seen)
+    near_duplicates(documents(family(30, 4)))
+    assert "FlatMapGroupsInArrow" in plans[-1] and "FlatMapGroupsInPandas" not in plans[-1]
+
+
 def test_whole_table(spark, data_root):
     path = f"{data_root}/sf0.001"
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{path}/documents.parquet").collect()]
