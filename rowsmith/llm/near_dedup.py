Near duplicates (op4): sort shingles and drop repeats instead of np.unique

Symptom: signing the texts is the largest part of the work, on 0.51 GB 76 task seconds in one stage.
Evidence: in a profile of that stage's functions, np.unique took about a fifth of the time; it hashes before it sorts, which doesn't pay for sets of some hundred shingles.
Fix: sort the shingles in place and keep those that differ from the one before; the sets are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 868 -> 617 s, shuffle 1.38 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 3.08 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 7328 -> 3473 s, shuffle 24.22 -> 24.22 GB, spill 0.00 -> 0.00 GB, read 30.93 -> 30.93 GB, longest task 100 -> 27 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 0.6 GB of input CPU 1025 -> 787 s, shuffle 1.41 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 1.36 GB, longest task 25 -> 14 s, peak JVM execution memory of a task 239 -> 239 MB.

@@ -59,7 +59,8 @@ def shingles(text: str | None, words: int) -> np.ndarray:
     total = np.full(len(own) - n + 1, n, np.uint64)
     for i in range(n):
         total = _mix(total + hashes[i : len(own) - n + 1 + i] * _PLACES[i])
-    return np.unique(total)
+    total.sort()  # for sets of this size, several times quicker than np.unique
+    return total[np.concatenate([[True], total[1:] != total[:-1]])]
 
 
 def signature(hashes: np.ndarray) -> np.ndarray:

@@ -2,11 +2,12 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from rowsmith.llm import near_dedup
 from rowsmith.llm.components import connected_components
-from rowsmith.llm.near_dedup import document_groups, near_duplicates
+from rowsmith.llm.near_dedup import document_groups, near_duplicates, shingles
 
 UPPER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -65,6 +66,12 @@ def test_cells_are_compared_as_arrow_tables(documents, monkeypatch):
     assert "FlatMapGroupsInArrow" in plans[-1] and "FlatMapGroupsInPandas" not in plans[-1]
 
 
+@pytest.mark.parametrize("text,distinct", [("a b c d", 1), ("a b a b a b", 2), ("x " * 9_000, 1), ("x y " * 5_000, 2), ("a", 1), (" ", 0), (None, 0)])
+def test_shingles_are_sorted_and_distinct(text, distinct):
+    found = shingles(text, 4)
+    assert len(found) == distinct and found.dtype == np.uint64 and (np.diff(found.astype(object)) > 0).all()
+
+
 def test_whole_table(spark, data_root):
     path = f"{data_root}/sf0.001"
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{path}/documents.parquet").collect()]
