click_to_purchase_stream: match each user's events in plain arrays

Symptom: the stream spent most of its CPU time in Python, though it matches only some dozen events for each user and batch.
Evidence: a profile of the matching function showed 7 ms a user, nearly all of it in building, filtering and joining small pandas frames.
Fix: the events of a user stay in NumPy arrays until the matched pairs are returned, and users without a pair return nothing. The rules for late and repeated events and the stored state are unchanged.
Effect: at 1 GB of input CPU 834 -> 455 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3794 -> 1562 s, shuffle 0.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 25 -> 13 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -28,32 +28,26 @@ PAIRS = "user_id bigint, click_id bigint, click_ts timestamp_ntz, purchase_id bi
 STATE = "clock bigint, last_id bigint, newest bigint, ids array<bigint>, times array<bigint>, clicks array<boolean>"
 
 
-def on_time(events: pd.DataFrame, clock: int, last_id: int | None, newest: int, lateness: int) -> tuple[np.ndarray, int, int]:
-    """Which ``events`` (id, time; sorted by id) aren't late, and the new clock and newest time.
+def on_time(ids: np.ndarray, times: np.ndarray, clock: int, last_id: int | None, newest: int, lateness: int) -> tuple[np.ndarray, int, int]:
+    """Which events (sorted by id) aren't late, and the new clock and newest time.
 
     An event is measured against those with smaller ids only.
     """
-    ids, times = events["id"].to_numpy(), events["time"].to_numpy()
     upto = np.maximum.accumulate(np.concatenate([[newest], times]))
     first = np.searchsorted(ids, ids)  # the first event of the same id
     before = np.where(ids == last_id, clock, upto[first]) if last_id is not None else upto[first]
     return times >= before - lateness, int(before[-1]), int(upto[-1])
 
 
-def pairs_of(events: pd.DataFrame, within: int) -> pd.DataFrame:
-    """(click_id, click_ts, purchase_id, purchase_ts): pairs with at least one new event, from (id, time, click, new)."""
-    clicks, purchases = events[events["click"]].sort_values("time"), events[~events["click"]]
-    at, until = clicks["time"].to_numpy(), purchases["time"].to_numpy()
-    first, last = np.searchsorted(at, until - within), np.searchsorted(at, until, side="right")
+def pairs_of(times: np.ndarray, click: np.ndarray, new: np.ndarray, within: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the click and the purchase of each pair with at least one new event; events are sorted by time."""
+    c, p = np.flatnonzero(click), np.flatnonzero(~click)
+    first, last = np.searchsorted(times[c], times[p] - within), np.searchsorted(times[c], times[p], side="right")
     n = last - first
-    p = np.repeat(np.arange(len(n)), n)
-    c = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(first, n)
-    fresh = clicks["new"].to_numpy()[c] | purchases["new"].to_numpy()[p]
-    c, p = c[fresh], p[fresh]
-    return pd.DataFrame({
-        "click_id": clicks["id"].to_numpy()[c], "click_ts": at[c].astype("datetime64[us]"),
-        "purchase_id": purchases["id"].to_numpy()[p], "purchase_ts": until[p].astype("datetime64[us]"),
-    })
+    p = np.repeat(p, n)
+    c = c[np.arange(n.sum()) - np.repeat(np.cumsum(n) - n - first, n)]
+    fresh = new[c] | new[p]
+    return c[fresh], p[fresh]
 
 
 def click_purchases(events: DataFrame, within: int = WITHIN, lateness: int = LATENESS) -> DataFrame:
@@ -68,17 +62,29 @@ def click_purchases(events: DataFrame, within: int = WITHIN, lateness: int = LAT
 
     def match(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         clock, last_id, newest, *held = state.get if state.exists else (LONG_AGO, None, LONG_AGO, [], [], [])
-        arrived = pd.concat([pd.DataFrame({"id": b["event_id"], "time": b["ts"].to_numpy("datetime64[us]").astype("int64"), "click": b["event_type"] == "click"}) for b in batches])
-        arrived = arrived.sort_values("id", kind="stable")
-        timely, clock, newest = on_time(arrived, clock, last_id, newest, lateness)
-        known = pd.DataFrame({"id": np.array(held[0], "int64"), "time": np.array(held[1], "int64"), "click": np.array(held[2], bool), "new": False})
-        events = pd.concat([known, arrived[timely].assign(new=True)]).drop_duplicates(["id", "time", "click"])
-        found = pairs_of(events, within)
+        # Plain arrays: most users have few events in a batch, so pandas would take longer to make frames than to match.
+        columns = [(b["event_id"].to_numpy("int64"), b["ts"].to_numpy("datetime64[us]").astype("int64"), (b["event_type"] == "click").to_numpy()) for b in batches]
+        ids, times, click = map(np.concatenate, zip(*columns))
+        order = np.argsort(ids, kind="stable")
+        ids, times, click = ids[order], times[order], click[order]
+        last = int(ids[-1])
+        timely, clock, newest = on_time(ids, times, clock, last_id, newest, lateness)
+
+        new = np.repeat([False, True], [len(held[0]), timely.sum()])
+        ids, times, click = (np.concatenate([np.array(old, x.dtype), x[timely]]) for old, x in zip(held, (ids, times, click)))
+        order = np.lexsort((new, click, ids, times))
+        ids, times, click, new = ids[order], times[order], click[order], new[order]
+        repeated = (np.diff(ids) == 0) & (np.diff(times) == 0) & (click[1:] == click[:-1])
+        once = np.concatenate([[True], ~repeated])[: len(ids)]
+        ids, times, click, new = ids[once], times[once], click[once], new[once]
+
         # Later events are no older than the clock less the lateness.
-        kept = events[events["time"] + np.where(events["click"], within, 0) >= clock - lateness]
-        state.update((clock, int(arrived["id"].iloc[-1]), newest, *(kept[c].tolist() for c in ("id", "time", "click"))))
-        found.insert(0, "user_id", key[0])
-        yield found
+        kept = times + np.where(click, within, 0) >= clock - lateness
+        state.update((clock, last, newest, ids[kept].tolist(), times[kept].tolist(), click[kept].tolist()))
+        c, p = pairs_of(times, click, new, within)
+        if len(c):
+            at = times.astype("datetime64[us]")
+            yield pd.DataFrame({"user_id": key[0], "click_id": ids[c], "click_ts": at[c], "purchase_id": ids[p], "purchase_ts": at[p]})
 
     own = events.where(F.col("event_type").isin("click", "purchase") & F.col("user_id").isNotNull() & F.col("ts").isNotNull() & F.col("event_id").isNotNull())
     users = own.select("user_id", "event_id", "ts", "event_type").groupBy("user_id")
