Licence scan (op9): split texts into words instead of extracting each word

Symptom: the licence scan reads every text twice, and both passes spent most of their time on cutting texts into words.
Evidence: timed alone on a part of the documents, regexp_extract_all took 3.8 s, splitting the same texts at the runs between words 1.7 s.
Fix: words_of splits at those runs and drops the empty strings at both ends; the words are the same. Counting documents for each word now looks the text's words up in the short list of template words, not the other way round.
Effect: at 0.6 GB of input CPU 599 -> 282 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 30 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4843 -> 2078 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 60 -> 51 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 267 -> 189 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -19,7 +19,8 @@ from rowsmith.llm.text import ascii_lower
 from rowsmith.sources.tables import read_table
 
 # Runs of ASCII letters and digits and of all characters beyond ASCII, in lower-cased text.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+BETWEEN = r"\x00-\x2F\x3A-\x60\x7B-\x7F"
+WORD = f"[^{BETWEEN}]+"
 PLACES = "array<struct<template:int,start:int,score:double>>"
 
 
@@ -61,13 +62,14 @@ TEMPLATES = NAMES + (
 
 def words_of(text: Column) -> Column:
     """The lower-cased words of ``text``; none for null."""
-    return F.regexp_extract_all(ascii_lower(F.coalesce(text, F.lit(""))), F.lit(WORD), 0)
+    # Splitting takes half the time of extracting each word; a text may begin or end with a separator.
+    return F.array_remove(F.split(ascii_lower(F.coalesce(text, F.lit(""))), f"[{BETWEEN}]+"), "")
 
 
 def inverse_frequencies(docs: DataFrame, words: set[str]) -> dict[str, float]:
     """IDF over all documents of those ``words`` that occur in any."""
     wanted = F.array(*map(F.lit, sorted(words)))
-    held = docs.select(F.explode(F.array_append(F.array_intersect(wanted, words_of(F.col("text"))), "")).alias("word"))
+    held = docs.select(F.explode(F.array_append(F.array_intersect(words_of(F.col("text")), wanted), "")).alias("word"))
     counts = {r["word"]: r["count"] for r in held.groupBy("word").count().collect()}
     n = counts.pop("", 0)  # every document has the empty word once
     return {w: math.log(1 + n / c) for w, c in counts.items()}

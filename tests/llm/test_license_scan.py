@@ -3,7 +3,9 @@
 import random
 import re
 
-from rowsmith.llm.license_scan import TEMPLATES, WORD, document_licenses, scan_licenses
+from pyspark.sql import functions as F
+
+from rowsmith.llm.license_scan import TEMPLATES, WORD, document_licenses, scan_licenses, words_of
 
 UPPER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 NAMES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
@@ -39,6 +41,13 @@ def test_odd_rows(spark, tables):
     assert sorted(got, key=str) == sorted((expected(*r) for r in ODD), key=str)
 
 
+def test_words_are_split_and_not_extracted(documents):
+    texts = [t for _, t in ODD] + [" -- ", ".a", "a.", "\n\x00A1 b2É_ç\x7f𝄞x ", "\u212a K"]
+    found = documents([(i, t) for i, t in enumerate(texts)]).select("doc_id", words_of(F.col("text")).alias("words"))
+    assert {r.doc_id: r.words for r in found.collect()} == {i: re.findall(WORD, (t or "").translate(UPPER)) for i, t in enumerate(texts)}
+    assert "regexp_extract_all" not in found._jdf.queryExecution().toString()
+
+
 def test_whole_table(spark, data_root):
     path = f"{data_root}/sf0.01"
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{path}/documents.parquet").collect()]
